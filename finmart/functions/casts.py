@@ -59,7 +59,7 @@ def money_ok(text: Column, json_kind: Column) -> Column:
 def date(text: Column) -> Column:
     """Date of field text; NULL when blank or invalid."""
     return F.when(text.rlike(_ISO_DATE_PREFIX),
-                  F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def date_ok(text: Column) -> Column:

@@ -35,3 +35,10 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ..
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the schema of table ``name``."""
     return spark.createDataFrame([], TABLES[name])
+
+
+def mark_committed(spark: SparkSession, run: str) -> None:
+    """Write the marker that publishes a run folder once all its tables are
+    written and checked; readers take only committed runs."""
+    spark.createDataFrame([(run,)], "run string").write.mode("errorifexists").parquet(
+        os.path.join(run, "_committed"))

@@ -293,3 +293,70 @@ def feed_requests(spark: SparkSession, root: str) -> DataFrame:
     from finmart.sources.requests import feed_requests as build_requests
     due = T.tenants_due(_read(spark, root, "empresas"), params.now(spark))
     return build_requests(due.select(F.col("id").alias("empresa_id")), params.now(spark).date())
+
+
+# -- older flows -----------------------------------------------------------
+
+def _fields(spark: SparkSession, root: str) -> DataFrame:
+    return payload_fields(_read(spark, root, "raw_eventos"))
+
+
+def legacy_installments(spark: SparkSession, root: str) -> DataFrame:
+    """Installment facts from staged child installments (older flow)."""
+    from finmart.operators.legacy import legacy_installments as mapping
+    return mapping(_fields(spark, root))
+
+
+def legacy_sales_v1(spark: SparkSession, root: str) -> DataFrame:
+    """First sales mapping over every staged sale."""
+    from finmart.operators.legacy import legacy_sales_v1 as mapping
+    return mapping(_fields(spark, root))
+
+
+def legacy_sales_v2(spark: SparkSession, root: str) -> DataFrame:
+    """Second sales mapping over every staged sale."""
+    from finmart.operators.legacy import legacy_sales_v2 as mapping
+    return mapping(_fields(spark, root))
+
+
+def legacy_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Older load path: child installments upserted into the installment fact."""
+    from finmart.operators.legacy import legacy_fact_upsert as upsert
+    from finmart.operators.legacy import legacy_installments as mapping
+    facts = upsert(_read(spark, root, "fato_parcela"), mapping(_fields(spark, root)))
+    run = run_dir(spark, "legacy_fact_upsert")
+    out = _written(spark, run, "fato_parcela", facts)
+    mark_committed(spark, run)
+    return out
+
+
+def legacy_dim_category_v1(spark: SparkSession, root: str) -> DataFrame:
+    """First category mapping upserted into the category dimension."""
+    from finmart.operators.legacy import legacy_dim_category
+    _, fields, _, blocked = _staging_build(spark, root)
+    return legacy_dim_category(fields, blocked, _read(spark, root, "dim_categoria"))
+
+
+def legacy_dim_account_v1(spark: SparkSession, root: str) -> DataFrame:
+    """First account mapping: opening balance from the camelCase key."""
+    _, fields, _, blocked = _staging_build(spark, root)
+    return M.dim_financial_account(fields, blocked, balance_field="saldoInicial")
+
+
+def fan_out_installments(spark: SparkSession, root: str) -> DataFrame:
+    """Child installments of every landed parent request, staged as feed
+    ``parcelas`` (merged into staging, newer payloads replacing older)."""
+    from finmart.sources.child_pages import fan_out_installments as fan_out
+    children = fan_out(_read(spark, root, "paginas"))
+    run = run_dir(spark, "fan_out_installments")
+    out = _written(spark, run, "parcelas", children)
+    staged_rows = out.select(
+        "empresa_id", F.lit("parcelas").alias("endpoint"), "id_externo", "payload",
+        F.sha2(F.to_json(F.try_parse_json("payload")), 256).alias("hash_payload"),
+        F.lit(params.now(spark)).cast("timestamp").alias("sincronizado_em"))
+    staging = _read(spark, root, "raw_eventos")
+    keys = ["empresa_id", "endpoint", "id_externo"]
+    merged = staging.join(staged_rows.select(*keys), keys, "left_anti").unionByName(staged_rows)
+    write_table(merged, run, "raw_eventos")
+    mark_committed(spark, run)
+    return out

@@ -48,6 +48,11 @@ SYNC_CONTROL = _schema(
     "run_id long, empresa_id string, endpoint string, iniciado_em ts, finalizado_em ts,"
     " status string, registros int, mensagem_erro string")
 
+# Run-log rows as a sync produces them: the log plus the run's batch.
+SYNC_LOG = _schema(
+    "run_id long, empresa_id string, batch_id long, endpoint string, iniciado_em ts,"
+    " finalizado_em ts, status string, registros int, mensagem_erro string")
+
 DIM_CATEGORIA = _schema(
     "empresa_id string, categoria_id string, nome string, tipo string, ativo bool,"
     " categoria_pai_id string, considera_custo_dre bool")

@@ -227,13 +227,18 @@ class MartBuild:
 
 
 def build_mart(staging: DataFrame, dim_categoria: DataFrame, fato_parcela: DataFrame,
-               fato_venda: DataFrame) -> MartBuild:
+               fato_venda: DataFrame, rejects: DataFrame | None = None,
+               fields: DataFrame | None = None) -> MartBuild:
     """Rebuild all five mart tables of every staged tenant from staging alone.
 
     Cost-centre and account dimensions start empty; blocked tenants keep their
-    category and fact rows as they were."""
-    fields = payload_fields(staging)
-    rejects = cast_failures(fields, MART_CHECKS)
+    category and fact rows as they were. ``fields`` (``payload_fields`` of
+    this staging) and ``rejects`` may be passed in when already computed, so
+    payloads are parsed once for all five tables."""
+    if fields is None:
+        fields = payload_fields(staging)
+    if rejects is None:
+        rejects = cast_failures(fields, MART_CHECKS)
     blocked = blocked_tenants(rejects, staging)
     rebuilt = rebuilt_tenants(staging, blocked)
     tables = {

@@ -40,10 +40,13 @@ def failed_runs(landed: DataFrame) -> DataFrame:
     return (landed.filter(F.col("failed")).select(*RUN_KEY).distinct())
 
 
-def run_items(pages: DataFrame, include_failed: bool = False) -> DataFrame:
+def run_items(pages: DataFrame, include_failed: bool = False,
+              landed: DataFrame | None = None) -> DataFrame:
     """Items with an external id from the feed runs that did not fail,
-    excluding the child-installment feed; carries ``recebido_em``."""
-    landed = landed_pages(pages).filter(F.col("endpoint") != LEGACY_CHILD_ENDPOINT)
+    excluding the child-installment feed; carries ``recebido_em``.
+    ``landed`` is ``landed_pages(pages)`` when the caller already has it."""
+    landed = (landed if landed is not None else landed_pages(pages)) \
+        .filter(F.col("endpoint") != LEGACY_CHILD_ENDPOINT)
     items = with_external_id(unwrap(landed, keep=("recebido_em",)))
     if not include_failed:
         items = items.join(failed_runs(landed), list(RUN_KEY), "left_anti")
@@ -61,7 +64,8 @@ def latest_per_key(items: DataFrame) -> DataFrame:
                     "m.page", "m.posicao", "m.item", "m.recebido_em"))
 
 
-def upsert_staging(current: DataFrame, pages: DataFrame) -> DataFrame:
+def upsert_staging(current: DataFrame, pages: DataFrame,
+                   landed: DataFrame | None = None) -> DataFrame:
     """Merge the good feed runs of ``pages`` into staging ``current``.
 
     Returns the final staging rows with ``change``: ``inserted`` (new key),
@@ -69,9 +73,11 @@ def upsert_staging(current: DataFrame, pages: DataFrame) -> DataFrame:
     ``unchanged`` (in an applied run, same value) or ``retained`` (in none).
     ``sincronizado_em`` is the arrival time of the run that last changed the
     value; ``hash_payload`` of a new value is its canonical SHA-256.
+    Feeds without landed pages pass through without a shuffle.
     """
-    items = run_items(pages)
-    touched = items.select("empresa_id", "endpoint").distinct()
+    items = run_items(pages, landed=landed)
+    touched = (pages.filter(F.col("endpoint") != LEGACY_CHILD_ENDPOINT)
+               .select("empresa_id", "endpoint").distinct())
     cur = current.select(*STAGING_COLUMNS)
     passthrough = (cur.join(touched, ["empresa_id", "endpoint"], "left_anti")
                    .withColumn("change", F.lit("retained")))
@@ -137,13 +143,14 @@ def scan_staging(staging: DataFrame, endpoints=("contas_pagar", "contas_receber"
     return rows.filter(F.col("empresa_id").isin(*list(tenants)))
 
 
-def sync_log(pages: DataFrame) -> DataFrame:
+def sync_log(pages: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """One run-log row per feed run (child-installment feed excluded).
 
     ``registros`` counts items with an id on the run's valid pages before its
     first failing row (in request and page order), repeats and unchanged
     items included; identical repeated page rows count once."""
-    landed = landed_pages(pages).filter(F.col("endpoint") != LEGACY_CHILD_ENDPOINT)
+    landed = (landed if landed is not None else landed_pages(pages)) \
+        .filter(F.col("endpoint") != LEGACY_CHILD_ENDPOINT)
     page_rows = (landed.select(*PAGE_KEY, "recebido_em", "error", "failed", "row_digest",
                                items_with_id_count(F.col("items")).alias("n_ids"))
                  .dropDuplicates([*PAGE_KEY, "row_digest"]))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +24,17 @@ from finmart.plans import params
 from finmart.schemas import KEYS, MART_TABLES, TABLES
 from finmart.session import apply_defaults, run_dir
 from finmart.sources import pages as P
-from finmart.sources.tables import mark_committed, read_table, table_path, write_table
+from finmart.sources.tables import (mark_committed, read_spread, read_table, table_path,
+                                    write_table)
+
+
+JSON_TABLES = ("raw_eventos", "paginas")
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     apply_defaults(spark)
+    if name in JSON_TABLES:
+        return read_spread(spark, root, name)
     return read_table(spark, root, name)
 
 
@@ -193,10 +200,10 @@ def replace_tenant_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_mart(spark: SparkSession, build: M.MartBuild, run: str) -> dict[str, DataFrame]:
-    """Write rejects and the five mart tables of ``build`` into ``run``, check
+    """Write the five mart tables of ``build`` into ``run``, check
     every table's keys, then mark the run committed. Returns the written
     tables read back."""
-    written = {"payload_cast_rejects": _written(spark, run, "payload_cast_rejects", build.rejects)}
+    written = {}
     for name in MART_TABLES:
         written[name] = _written(spark, run, name, build.tables[name])
     for name in MART_TABLES:
@@ -209,10 +216,14 @@ def materialize_mart(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the five mart tables of every staged tenant; per tenant and
     table, the row count in the new table."""
     staging = _read(spark, root, "raw_eventos")
-    build = M.build_mart(staging, _read(spark, root, "dim_categoria"),
-                         _read(spark, root, "fato_parcela"), _read(spark, root, "fato_venda"))
     run = run_dir(spark, "materialize_mart")
+    fields = payload_fields(staging).persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = _written(spark, run, "payload_cast_rejects", cast_failures(fields, MART_CHECKS))
+    build = M.build_mart(staging, _read(spark, root, "dim_categoria"),
+                         _read(spark, root, "fato_parcela"), _read(spark, root, "fato_venda"),
+                         rejects=rejects, fields=fields)
     written = write_mart(spark, build, run)
+    fields.unpersist()
     summary = M.MartBuild(build.rejects, build.blocked, build.rebuilt,
                           {n: written[n] for n in MART_TABLES}).summary(staging)
     return summary

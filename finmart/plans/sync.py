@@ -12,45 +12,53 @@ tenants are no longer due.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.operators import mart as M
 from finmart.operators import staging as S
 from finmart.operators import tenants as T
+from finmart.operators.fields import MART_CHECKS, cast_failures, payload_fields
 from finmart.plans import params
 from finmart.plans.load_jobs import check_keys
 from finmart.schemas import MART_TABLES, TABLES
 from finmart.session import apply_defaults, run_dir
-from finmart.sources.tables import mark_committed, read_table, table_path, write_table
+from finmart.sources.pages import landed_pages
+from finmart.sources.tables import (mark_committed, read_spread, read_table, table_path,
+                                    write_table)
 
 SYNC_INPUTS = ("empresas", "paginas", "raw_eventos", "dim_categoria", "fato_parcela",
                "fato_venda", "sync_control")
 
 
-@dataclass
-class SyncResult:
-    summary: DataFrame
-    tables: dict[str, DataFrame]
-
-
-def sync_tenants(tables: dict[str, DataFrame], selected: DataFrame, now) -> SyncResult:
+def sync_tenants(spark: SparkSession, tables: dict[str, DataFrame], selected: DataFrame, now,
+                 run: str) -> DataFrame:
     """Sync the tenants in ``selected`` (column ``empresa_id``) from their
-    landed pages. Returns the per-feed-run and per-tenant mart summary and the
-    new tables (lazy)."""
+    landed pages, writing every new table into ``run``. Returns the
+    per-feed-run and per-tenant mart summary read back from the run.
+
+    Each stage is written before the next reads it, so the page parsing and
+    staging merge run once, not once per output table."""
     ids = selected.select("empresa_id").distinct()
     pages = tables["paginas"].join(ids, "empresa_id", "left_semi")
-    merged = S.upsert_staging(tables["raw_eventos"], pages)
-    staging = merged.drop("change")
+    # Page bodies are parsed once for the merge and the run log.
+    landed = landed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    staging = _stored(spark, run, "raw_eventos",
+                      S.upsert_staging(tables["raw_eventos"], pages, landed).drop("change"))
+    log = _stored(spark, run, "sync_log", S.sync_log(pages, landed))
+    landed.unpersist()
     own_staging = staging.join(ids, "empresa_id", "left_semi")
+    fields = payload_fields(own_staging).persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = _stored(spark, run, "payload_cast_rejects", cast_failures(fields, MART_CHECKS))
     build = M.build_mart(own_staging, tables["dim_categoria"], tables["fato_parcela"],
-                         tables["fato_venda"])
-    log = S.sync_log(pages)
-    blocked_ids = build.blocked.join(ids, "empresa_id", "left_semi") \
-        .withColumn("__blocked", F.lit(True))
-    mart_rows = (ids.join(blocked_ids, "empresa_id", "left")
+                         tables["fato_venda"], rejects=rejects, fields=fields)
+    blocked = _stored(spark, run, "bloqueadas", build.blocked.join(ids, "empresa_id", "left_semi"))
+    for name in MART_TABLES:
+        check_keys(_stored(spark, run, name, build.tables[name]), name)
+    fields.unpersist()
+    flagged = blocked.withColumn("__blocked", F.lit(True))
+    mart_rows = (ids.join(flagged, "empresa_id", "left")
                  .select("empresa_id", F.lit(None).cast("bigint").alias("batch_id"),
                          F.lit("mart").alias("endpoint"),
                          F.when(F.col("__blocked").isNotNull(), "error").otherwise("success")
@@ -58,33 +66,27 @@ def sync_tenants(tables: dict[str, DataFrame], selected: DataFrame, now) -> Sync
                          F.lit(None).cast("int").alias("registros")))
     summary = log.select("empresa_id", "batch_id", "endpoint", "status", "registros") \
         .unionByName(mart_rows)
-    synced = ids.join(blocked_ids, "empresa_id", "left_anti")
     current_log = tables["sync_control"]
     new_log = log.drop("batch_id").select(*TABLES["sync_control"].fieldNames()) \
         .join(current_log.select("run_id"), "run_id", "left_anti")
-    out = dict(build.tables)
-    out["raw_eventos"] = staging
-    out["payload_cast_rejects"] = build.rejects
-    out["sync_control"] = current_log.unionByName(new_log)
-    out["empresas"] = T.mark_synced(tables["empresas"], synced, now)
-    return SyncResult(summary=summary, tables=out)
-
-
-def write_sync(spark: SparkSession, result: SyncResult, run: str) -> DataFrame:
-    """Write every table of a sync run, check the mart keys, commit the run
-    and return the summary read back."""
-    write_table(result.summary, run, "resumo")
-    for name, df in result.tables.items():
-        write_table(df, run, name)
-    for name in MART_TABLES:
-        check_keys(spark.read.schema(TABLES[name]).parquet(table_path(run, name)), name)
+    write_table(current_log.unionByName(new_log), run, "sync_control")
+    synced = ids.join(blocked, "empresa_id", "left_anti")
+    write_table(T.mark_synced(tables["empresas"], synced, now), run, "empresas")
+    out = _stored(spark, run, "resumo", summary)
     mark_committed(spark, run)
-    return spark.read.parquet(table_path(run, "resumo"))
+    return out
+
+
+def _stored(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFrame:
+    write_table(df, run, name)
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    return reader.parquet(table_path(run, name))
 
 
 def _inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     apply_defaults(spark)
-    return {n: read_table(spark, root, n) for n in SYNC_INPUTS}
+    return {n: read_spread(spark, root, n) if n in ("raw_eventos", "paginas")
+            else read_table(spark, root, n) for n in SYNC_INPUTS}
 
 
 def scheduled_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -92,8 +94,7 @@ def scheduled_sync(spark: SparkSession, root: str) -> DataFrame:
     tables = _inputs(spark, root)
     now = params.now(spark)
     due = T.tenants_due(tables["empresas"], now).select(F.col("id").alias("empresa_id"))
-    result = sync_tenants(tables, due, now)
-    return write_sync(spark, result, run_dir(spark, "scheduled_sync"))
+    return sync_tenants(spark, tables, due, now, run_dir(spark, "scheduled_sync"))
 
 
 def manual_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -105,5 +106,4 @@ def manual_sync(spark: SparkSession, root: str) -> DataFrame:
     accepted = verdicts.filter(F.col("resultado") == "agendado").select("empresa_id").distinct()
     run = run_dir(spark, "manual_sync")
     write_table(verdicts, run, "pedidos_julgados")
-    result = sync_tenants(tables, accepted, now)
-    return write_sync(spark, result, run)
+    return sync_tenants(spark, tables, accepted, now, run)

@@ -51,7 +51,8 @@ def _decide(changes: DataFrame, conflicts: DataFrame) -> DataFrame:
     per_tenant = Window.partitionBy("empresa_id")
     first_create = F.min(F.when((op == "criar") & F.col("__valid"), F.col("__m"))).over(per_tenant)
     c = c.withColumn("__first_create", first_create)
-    exists_before = F.col("__initial") | (F.col("__first_create") < F.col("__m"))
+    exists_before = F.col("__initial") | F.coalesce(F.col("__first_create") < F.col("__m"),
+                                                    F.lit(False))
     reason = (F.when((op == "criar") & exists_before, "id_existente")
               .when((op != "criar") & ~exists_before, "id_desconhecido")
               .when(writes & F.col("nome").isNull(), "nome_nulo")

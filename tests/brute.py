@@ -265,3 +265,66 @@ def upsert_staging(current_rows, page_rows):
             change = "unchanged"
         out[k] = (canonical(v["obj"]), v["sincronizado_em"], change)
     return out
+
+
+def apply_tenant_changes(tenant_rows, change_rows):
+    """Apply change requests one at a time in (solicitado_em, alteracao_id)
+    order; returns (final tenants by id, {alteracao_id: accepted})."""
+    state = {t["id"]: dict(t) for t in tenant_rows}
+    accepted = {}
+    for c in sorted(change_rows, key=lambda c: (c["solicitado_em"], c["alteracao_id"])):
+        tid, op = c["empresa_id"], c["operacao"]
+        freq = c["sync_frequencia_min"] if c["sync_frequencia_min"] is not None else 60
+        ok = True
+        if op == "criar" and tid in state:
+            ok = False
+        elif op in ("atualizar", "desativar") and tid not in state:
+            ok = False
+        elif op in ("criar", "atualizar"):
+            if c["nome"] is None or freq < 5:
+                ok = False
+            elif c["cnpj"] is not None and any(
+                    o["cnpj"] == c["cnpj"] for k, o in state.items() if k != tid):
+                ok = False
+        elif op != "desativar":
+            ok = False
+        accepted[c["alteracao_id"]] = ok
+        if not ok:
+            continue
+        fields = {"nome": c["nome"], "cnpj": c["cnpj"], "email_contato": c["email_contato"],
+                  "sync_ativo": c["sync_ativo"] if c["sync_ativo"] is not None else True,
+                  "sync_frequencia_min": freq}
+        if op == "criar":
+            state[tid] = {"id": tid, **fields, "ativo": True, "ca_client_id": None,
+                          "ca_client_secret_enc": None, "ca_refresh_token_enc": None,
+                          "ca_access_token_enc": None, "ca_access_token_expira": None,
+                          "ultimo_sync_em": None, "criado_em": c["solicitado_em"],
+                          "atualizado_em": c["solicitado_em"]}
+        elif op == "atualizar":
+            state[tid].update(fields, atualizado_em=c["solicitado_em"])
+        else:
+            state[tid].update(ativo=False, atualizado_em=c["solicitado_em"])
+    return state, accepted
+
+
+def sync_log(page_rows):
+    """Run-log rows keyed by (empresa_id, batch_id, endpoint): (start, end,
+    status, registros, has_message)."""
+    pages = {tuple(sorted(r.items(), key=lambda kv: kv[0])): r for r in page_rows}.values()
+    runs = {}
+    for r in pages:
+        if r["endpoint"] == "parcelas":
+            continue
+        runs.setdefault((r["empresa_id"], r["batch_id"], r["endpoint"]), []).append(r)
+    out = {}
+    for key, rows in runs.items():
+        rows = sorted(rows, key=lambda r: (r["request_no"], r["page"], r["recebido_em"]))
+        count, failed = 0, False
+        for r in rows:
+            if _failed(r):
+                failed = True
+                break
+            count += sum(1 for it in (item_list(r["body"]) or []) if item_id(it) is not None)
+        out[key] = (min(r["recebido_em"] for r in rows), max(r["recebido_em"] for r in rows),
+                    "error" if failed else "success", count, failed)
+    return out

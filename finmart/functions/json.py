@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 # Object members that may hold a page's item list, in the order they are tried.
 ENVELOPE_KEYS = ("itens", "items", "data", "result", "content")
 
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
 
 def parse(text: Column) -> Column:
     """JSON text to Variant; NULL for NULL or invalid text."""
@@ -35,18 +33,17 @@ def text(v: Column, path: str = "$") -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+# Variant type names (leading word of ``schema_of_variant``) -> JSON kind.
+_KINDS = {"STRING": "STRING", "BOOLEAN": "BOOLEAN", "VOID": "NULL", "OBJECT": "OBJECT",
+          "ARRAY": "ARRAY", "BIGINT": "NUMBER", "INT": "NUMBER", "SMALLINT": "NUMBER",
+          "TINYINT": "NUMBER", "DOUBLE": "NUMBER", "FLOAT": "NUMBER", "DECIMAL": "NUMBER"}
+
+
 def kind(v: Column) -> Column:
     """Upper-case JSON kind of a Variant: STRING, NUMBER, BOOLEAN, OBJECT,
-    ARRAY or NULL."""
-    schema = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(schema == "STRING", F.lit("STRING"))
-            .when(schema == "BOOLEAN", F.lit("BOOLEAN"))
-            .when(schema == "VOID", F.lit("NULL"))
-            .when(schema.startswith("OBJECT"), F.lit("OBJECT"))
-            .when(schema.startswith("ARRAY"), F.lit("ARRAY"))
-            .when(schema.isin(*_NUMBER_KINDS) | schema.startswith("DECIMAL"), F.lit("NUMBER"))
-            .otherwise(schema))
+    ARRAY or NULL (JSON null); NULL when ``v`` is NULL."""
+    kinds = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    return F.element_at(kinds, F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0))
 
 
 def canonical(v: Column) -> Column:

@@ -60,6 +60,12 @@ PAYLOAD_FIELDS = {
     "valorDesconto": "$.valorDesconto",
 }
 
+# Fields the current mart reads (dimensions, facts and their cast checks).
+MART_FIELDS = ("nome", "tipo", "ativo", "categoria_pai", "considera_custo_dre", "saldo_inicial",
+               "numero", "data", "total", "pago", "cliente_id", "cliente_nome", "situacao_nome",
+               "data_vencimento", "data_alteracao", "status", "status_traduzido", "descricao",
+               "categoria0_id", "centro0_id")
+
 # Fields read as money, whose JSON kind (number or string) matters.
 MONEY_FIELDS = ("saldo_inicial", "saldoInicial", "total", "pago", "nao_pago", "valor",
                 "valorPago", "valorTotal", "valorDesconto")

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions import casts
-from finmart.operators.fields import (LEDGER_ENDPOINTS, MART_CHECKS, cast_failures, exact_of,
-                                      money_of, paid_in_full, payload_fields)
+from finmart.operators.fields import (LEDGER_ENDPOINTS, MART_CHECKS, MART_FIELDS, cast_failures,
+                                      exact_of, money_of, paid_in_full, payload_fields)
 from finmart.schemas import KEYS, MART_TABLES, MONEY
 
 
@@ -34,10 +34,11 @@ def _typed_null(dtype) -> Column:
 
 def cross_ledger_keys(staging: DataFrame) -> DataFrame:
     """(empresa_id, id_externo) staged under both payables and receivables."""
+    flags = [F.max((F.col("endpoint") == e).cast("int")) for e in LEDGER_ENDPOINTS]
     return (staging.filter(F.col("endpoint").isin(*LEDGER_ENDPOINTS))
             .groupBy("empresa_id", "id_externo")
-            .agg(F.min("endpoint").alias("lo"), F.max("endpoint").alias("hi"))
-            .filter(F.col("lo") != F.col("hi"))
+            .agg((flags[0] + flags[1]).alias("feeds"))
+            .filter(F.col("feeds") == 2)
             .select("empresa_id", "id_externo"))
 
 
@@ -236,7 +237,7 @@ def build_mart(staging: DataFrame, dim_categoria: DataFrame, fato_parcela: DataF
     this staging) and ``rejects`` may be passed in when already computed, so
     payloads are parsed once for all five tables."""
     if fields is None:
-        fields = payload_fields(staging)
+        fields = payload_fields(staging, MART_FIELDS)
     if rejects is None:
         rejects = cast_failures(fields, MART_CHECKS)
     blocked = blocked_tenants(rejects, staging)

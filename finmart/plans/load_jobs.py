@@ -18,7 +18,7 @@ from finmart.operators import mart as M
 from finmart.operators import staging as S
 from finmart.operators import tables as TB
 from finmart.operators import tenants as T
-from finmart.operators.fields import MART_CHECKS, cast_failures, payload_fields
+from finmart.operators.fields import MART_CHECKS, MART_FIELDS, cast_failures, payload_fields
 from finmart.operators.tenant_changes import apply_tenant_changes as fold_tenant_changes
 from finmart.plans import params
 from finmart.schemas import KEYS, MART_TABLES, TABLES
@@ -57,9 +57,10 @@ def check_keys(df: DataFrame, table: str) -> None:
         raise ValueError(f"{table}: repeated or NULL key")
 
 
-def _staging_build(spark: SparkSession, root: str):
+def _staging_build(spark: SparkSession, root: str, names=MART_FIELDS):
+    """Staging, its parsed fields (kept for reuse), rejects and blocked tenants."""
     staging = _read(spark, root, "raw_eventos")
-    fields = payload_fields(staging)
+    fields = payload_fields(staging, names).persist(StorageLevel.MEMORY_AND_DISK)
     rejects = cast_failures(fields, MART_CHECKS)
     blocked = M.blocked_tenants(rejects, staging)
     return staging, fields, rejects, blocked
@@ -217,7 +218,7 @@ def materialize_mart(spark: SparkSession, root: str) -> DataFrame:
     table, the row count in the new table."""
     staging = _read(spark, root, "raw_eventos")
     run = run_dir(spark, "materialize_mart")
-    fields = payload_fields(staging).persist(StorageLevel.MEMORY_AND_DISK)
+    fields = payload_fields(staging, MART_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     rejects = _written(spark, run, "payload_cast_rejects", cast_failures(fields, MART_CHECKS))
     build = M.build_mart(staging, _read(spark, root, "dim_categoria"),
                          _read(spark, root, "fato_parcela"), _read(spark, root, "fato_venda"),
@@ -344,13 +345,13 @@ def legacy_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
 def legacy_dim_category_v1(spark: SparkSession, root: str) -> DataFrame:
     """First category mapping upserted into the category dimension."""
     from finmart.operators.legacy import legacy_dim_category
-    _, fields, _, blocked = _staging_build(spark, root)
+    _, fields, _, blocked = _staging_build(spark, root, MART_FIELDS)
     return legacy_dim_category(fields, blocked, _read(spark, root, "dim_categoria"))
 
 
 def legacy_dim_account_v1(spark: SparkSession, root: str) -> DataFrame:
     """First account mapping: opening balance from the camelCase key."""
-    _, fields, _, blocked = _staging_build(spark, root)
+    _, fields, _, blocked = _staging_build(spark, root, MART_FIELDS + ("saldoInicial",))
     return M.dim_financial_account(fields, blocked, balance_field="saldoInicial")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from finmart.operators import mart as M
 from finmart.operators import staging as S
 from finmart.operators import tenants as T
-from finmart.operators.fields import MART_CHECKS, cast_failures, payload_fields
+from finmart.operators.fields import MART_CHECKS, MART_FIELDS, cast_failures, payload_fields
 from finmart.plans import params
 from finmart.plans.load_jobs import check_keys
 from finmart.schemas import MART_TABLES, TABLES
@@ -49,7 +49,7 @@ def sync_tenants(spark: SparkSession, tables: dict[str, DataFrame], selected: Da
     log = _stored(spark, run, "sync_log", S.sync_log(pages, landed))
     landed.unpersist()
     own_staging = staging.join(ids, "empresa_id", "left_semi")
-    fields = payload_fields(own_staging).persist(StorageLevel.MEMORY_AND_DISK)
+    fields = payload_fields(own_staging, MART_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     rejects = _stored(spark, run, "payload_cast_rejects", cast_failures(fields, MART_CHECKS))
     build = M.build_mart(own_staging, tables["dim_categoria"], tables["fato_parcela"],
                          tables["fato_venda"], rejects=rejects, fields=fields)

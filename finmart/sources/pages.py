@@ -52,7 +52,7 @@ def landed_pages(pages: DataFrame) -> DataFrame:
 def item_id(v: Column) -> Column:
     """External id of an item: first non-null of ``id``, ``uuid``, ``codigo``
     as text (``""`` and ``"0"`` are valid ids); NULL for non-objects."""
-    is_object = js.kind(v) == "OBJECT"
+    is_object = F.schema_of_variant(v).startswith("OBJECT")
     return F.when(is_object, F.coalesce(*[js.text(v, f"$.{m}") for m in ID_MEMBERS]))
 
 

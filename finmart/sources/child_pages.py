@@ -25,8 +25,12 @@ def fan_out_installments(pages: DataFrame) -> DataFrame:
     """One row per child installment key: empresa_id, id_externo, evento_id,
     evento_tipo, payload (canonical JSON). When a key repeats, the greatest
     ``batch_id``, then ``request_no``, then ``posicao`` wins."""
-    landed = landed_pages(pages.filter(F.col("endpoint") == LEGACY_CHILD_ENDPOINT))
-    landed = landed.filter(F.col("error").isNull() & F.col("json_valid"))
+    child = pages.filter(F.col("endpoint") == LEGACY_CHILD_ENDPOINT)
+    failed = (child.filter(F.col("error").isNotNull())
+              .select("empresa_id", "batch_id", "request_no").distinct())
+    landed = landed_pages(child.join(failed, ["empresa_id", "batch_id", "request_no"],
+                                     "left_anti"))
+    landed = landed.filter(F.col("json_valid"))
     params = js.parse(F.col("parametros"))
     landed = landed.select("*", js.text(params, "$.evento_id").alias("evento_id"),
                            js.text(params, "$.evento_tipo").alias("evento_tipo"))

@@ -328,3 +328,65 @@ def sync_log(page_rows):
         out[key] = (min(r["recebido_em"] for r in rows), max(r["recebido_em"] for r in rows),
                     "error" if failed else "success", count, failed)
     return out
+
+
+def fan_out(page_rows):
+    """Child installments by (empresa_id, id_externo): (evento_id, evento_tipo,
+    canonical payload)."""
+    child = [r for r in page_rows if r["endpoint"] == "parcelas"]
+    failed = {(r["empresa_id"], r["batch_id"], r["request_no"]) for r in child
+              if r["error"] is not None}
+    best = {}
+    for r in child:
+        if (r["empresa_id"], r["batch_id"], r["request_no"]) in failed or loads(r["body"]) is None:
+            continue
+        parent = loads(r["parametros"])
+        for pos, item in enumerate(item_list(r["body"]) or []):
+            iid = item_id(item)
+            if iid is None:
+                continue
+            tagged = dict(item, _evento_id=parent.get("evento_id"),
+                          _evento_tipo=parent.get("evento_tipo"))
+            rank = (r["batch_id"], r["request_no"], pos, r["recebido_em"])
+            key = (r["empresa_id"], iid)
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, (parent.get("evento_id"), parent.get("evento_tipo"),
+                                    canonical(tagged)))
+    return {k: v for k, (_, v) in best.items()}
+
+
+def fact_sales(staging_rows):
+    out = set()
+    bl = blocked(staging_rows)
+    for r in staging_rows:
+        if r["endpoint"] != "vendas" or r["empresa_id"] in bl:
+            continue
+        p = loads(r["payload"])
+        d = date(get(p, "data"))
+        out.add((r["empresa_id"], r["id_externo"], integer(get(p, "numero")), d,
+                 field_text(get(p, "cliente", "nome")), money(get(p, "total")), None,
+                 field_text(get(p, "situacao", "nome")), field_text(get(p, "cliente", "id")),
+                 None, None, None, d, None, field_text(get(p, "tipo"))))
+    return out
+
+
+def dim_category(staging_rows, current_rows):
+    bl = blocked(staging_rows)
+    dim = {(c["empresa_id"], c["categoria_id"]): dict(c) for c in current_rows}
+    for r in staging_rows:
+        if r["endpoint"] != "categorias" or r["empresa_id"] in bl:
+            continue
+        p = loads(r["payload"])
+        tipo = field_text(get(p, "tipo"))
+        flag = boolean(get(p, "considera_custo_dre"))
+        new = {"nome": field_text(get(p, "nome")), "tipo": tipo.upper() if tipo is not None else "",
+               "categoria_pai_id": field_text(get(p, "categoria_pai")),
+               "considera_custo_dre": flag if flag is not None else False}
+        key = (r["empresa_id"], r["id_externo"])
+        if key in dim:
+            dim[key].update(new)
+        else:
+            dim[key] = {"empresa_id": key[0], "categoria_id": key[1], "ativo": True, **new}
+    cols = ("empresa_id", "categoria_id", "nome", "tipo", "ativo", "categoria_pai_id",
+            "considera_custo_dre")
+    return {tuple(v[c] for c in cols) for v in dim.values()}

@@ -60,3 +60,31 @@ def test_upsert_staging(spark, root):
     assert set(got) == set(want)
     diff = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not diff, diff[:3]
+
+
+def test_fact_sales(spark, root):
+    staging = read_table(spark, root, "raw_eventos")
+    fields = payload_fields(staging)
+    blocked = M.blocked_tenants(cast_failures(fields, MART_CHECKS), staging)
+    got = {tuple(r) for r in M.fact_sales(fields, blocked).collect()}
+    assert got == brute.fact_sales(_rows(root, "raw_eventos"))
+
+
+def test_dim_category(spark, root):
+    staging = read_table(spark, root, "raw_eventos")
+    fields = payload_fields(staging)
+    blocked = M.blocked_tenants(cast_failures(fields, MART_CHECKS), staging)
+    got = {tuple(r) for r in M.dim_category(fields, blocked,
+                                            read_table(spark, root, "dim_categoria")).collect()}
+    assert got == brute.dim_category(_rows(root, "raw_eventos"), _rows(root, "dim_categoria"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1"])
+def test_fan_out(spark, scale):
+    from finmart.sources.child_pages import fan_out_installments
+    from tests.conftest import data_dir
+    root = data_dir(scale)
+    got = {(r.empresa_id, r.id_externo): (r.evento_id, r.evento_tipo,
+                                          brute.canonical(brute.loads(r.payload)))
+           for r in fan_out_installments(read_table(spark, root, "paginas")).collect()}
+    assert got == brute.fan_out(_rows(root, "paginas"))

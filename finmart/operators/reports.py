@@ -262,21 +262,13 @@ def financial_kpis(installments: DataFrame, tenants: DataFrame, as_of) -> DataFr
 
 
 def _join_categories(rows: DataFrame, categories: DataFrame, how: str) -> DataFrame:
-    """Join pre-aggregated rows to the category dimension on tenant and id.
-
-    Rows without a category id can never match; they skip the join, so a
-    tenant with many uncategorized rows does not pile up on one join key."""
+    """Join pre-aggregated fact rows to the category dimension on tenant and
+    category id. The facts are summed per category id first, so rows without
+    a category are already collapsed to a few groups per tenant and cannot
+    pile up on one join key."""
     dim = categories.select("empresa_id", "categoria_id", F.col("nome").alias("cat_nome"),
                             F.col("tipo").alias("cat_tipo"), F.lit(True).alias("matched"))
-    keyed = rows.filter(F.col("categoria_id").isNotNull())
-    joined = keyed.join(dim, ["empresa_id", "categoria_id"], how)
-    if how == "inner":
-        return joined
-    unkeyed = (rows.filter(F.col("categoria_id").isNull())
-               .select("*", F.lit(None).cast("string").alias("cat_nome"),
-                       F.lit(None).cast("string").alias("cat_tipo"),
-                       F.lit(None).cast("boolean").alias("matched")))
-    return joined.unionByName(unkeyed)
+    return rows.join(dim, ["empresa_id", "categoria_id"], how)
 
 
 def monthly_income_statement(installments: DataFrame, categories: DataFrame) -> DataFrame:

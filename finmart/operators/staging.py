@@ -155,9 +155,11 @@ def sync_log(pages: DataFrame, landed: DataFrame | None = None) -> DataFrame:
                                items_with_id_count(F.col("items")).alias("n_ids"))
                  .dropDuplicates([*PAGE_KEY, "row_digest"]))
     seq = F.struct("request_no", "page", "recebido_em")
-    w = Window.partitionBy(*RUN_KEY)
-    with_fail = page_rows.withColumn(
-        "__first_fail", F.min(F.when(F.col("failed"), seq)).over(w))
+    # First failing position per run: a partial aggregate with one row per
+    # failed run, joined back, so a run of any size is spread over many tasks.
+    first_fail = (page_rows.filter(F.col("failed"))
+                  .groupBy(*RUN_KEY).agg(F.min(seq).alias("__first_fail")))
+    with_fail = page_rows.join(first_fail, list(RUN_KEY), "left")
     counted = F.when(~F.col("failed") & (F.col("__first_fail").isNull()
                                          | (seq < F.col("__first_fail"))), F.col("n_ids"))
     first_fail_row = F.when(F.col("failed") & (seq == F.col("__first_fail")),

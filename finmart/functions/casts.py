@@ -4,8 +4,9 @@ Each target type has a value expression and a validity predicate. A field is
 valid when it is missing, blank (only white space), or parses under the rule
 below; an invalid field is a reject and blocks its tenant's mart rebuild.
 
-* money: a plain decimal (sign, digits, optional point and digits, blanks
-  around) or a JSON number, rounded half away from zero to cents, below 1e16.
+* money: a plain decimal (sign, digits, optional point and digits, ASCII
+  white space around) or a JSON number, rounded half away from zero to
+  cents, below 1e16.
 * date: text that begins with a valid ``yyyy-MM-dd``; a time part is ignored.
 * integer: optional sign and digits, within 32 bits.
 * boolean: JSON true/false, or (case-insensitive, trimmed) true, false, t, f,

@@ -33,17 +33,17 @@ def text(v: Column, path: str = "$") -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-# Variant type names (leading word of ``schema_of_variant``) -> JSON kind.
-_KINDS = {"STRING": "STRING", "BOOLEAN": "BOOLEAN", "VOID": "NULL", "OBJECT": "OBJECT",
-          "ARRAY": "ARRAY", "BIGINT": "NUMBER", "INT": "NUMBER", "SMALLINT": "NUMBER",
-          "TINYINT": "NUMBER", "DOUBLE": "NUMBER", "FLOAT": "NUMBER", "DECIMAL": "NUMBER"}
+# Variant type names (leading word of ``schema_of_variant``) that are JSON numbers.
+NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
 def kind(v: Column) -> Column:
     """Upper-case JSON kind of a Variant: STRING, NUMBER, BOOLEAN, OBJECT,
     ARRAY or NULL (JSON null); NULL when ``v`` is NULL."""
-    kinds = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
-    return F.element_at(kinds, F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0))
+    word = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    return (F.when(word.isin(*NUMBER_TYPES), F.lit("NUMBER"))
+            .when(word == "VOID", F.lit("NULL"))
+            .otherwise(word))
 
 
 def canonical(v: Column) -> Column:

@@ -21,11 +21,11 @@ from finmart.operators import tenants as T
 from finmart.operators.fields import MART_CHECKS, MART_FIELDS, cast_failures, payload_fields
 from finmart.operators.tenant_changes import apply_tenant_changes as fold_tenant_changes
 from finmart.plans import params
+from finmart.plans.concurrency import run_all
 from finmart.schemas import KEYS, MART_TABLES, TABLES
 from finmart.session import apply_defaults, run_dir
 from finmart.sources import pages as P
-from finmart.sources.tables import (mark_committed, read_spread, read_table, table_path,
-                                    write_table)
+from finmart.sources.tables import mark_committed, read_spread, read_table, write_table
 
 
 JSON_TABLES = ("raw_eventos", "paginas")
@@ -38,13 +38,9 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _written(spark: SparkSession, run: str, name: str, df: DataFrame,
-             partition_by: tuple[str, ...] = ()) -> DataFrame:
-    write_table(df, run, name, partition_by)
-    reader = spark.read
-    if name in TABLES:
-        reader = reader.schema(TABLES[name])
-    return reader.parquet(table_path(run, name))
+def _written(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFrame:
+    write_table(df, run, name)
+    return read_table(spark, run, name)
 
 
 def check_keys(df: DataFrame, table: str) -> None:
@@ -248,8 +244,9 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     columns = {"empresas": "id"}
     run = run_dir(spark, "cascade_delete")
     counts = _written(spark, run, "removidas", TB.tenant_row_counts(tables, deleted, columns))
-    for name, table in tables.items():
-        write_table(TB.without_tenants(table, deleted, columns.get(name, "empresa_id")), run, name)
+    run_all({name: (lambda n=name, t=table: write_table(
+        TB.without_tenants(t, deleted, columns.get(n, "empresa_id")), run, n))
+        for name, table in tables.items()})
     mark_committed(spark, run)
     return counts
 

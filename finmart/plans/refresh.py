@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from finmart.operators import reports as R
 from finmart.operators.tables import export_json
 from finmart.plans import params
+from finmart.plans.concurrency import run_all
 from finmart.session import apply_defaults, run_dir
 from finmart.sources.tables import mark_committed, read_table
 
@@ -54,11 +55,15 @@ def report_refresh(spark: SparkSession, root: str) -> DataFrame:
     tables = {n: read_table(spark, root, n) for n in
               ("empresas", "fato_parcela", "fato_venda", "dim_categoria", "sync_control")}
     run = run_dir(spark, "report_refresh")
+    reports = all_reports(tables, params.as_of(spark))
+
+    def writer(name, df):
+        return lambda: _write_partitioned(df, os.path.join(run, name))
+
+    run_all({name: writer(name, df) for name, df in reports.items()})
     counts = None
-    for name, df in all_reports(tables, params.as_of(spark)).items():
-        path = os.path.join(run, name)
-        _write_partitioned(df, path)
-        c = (spark.read.parquet(path).groupBy("empresa_id")
+    for name in reports:
+        c = (spark.read.parquet(os.path.join(run, name)).groupBy("empresa_id")
              .agg(F.count(F.lit(1)).cast("bigint").alias("linhas"))
              .select(F.lit(name).alias("relatorio"), "empresa_id", "linhas"))
         counts = c if counts is None else counts.unionByName(c)

@@ -25,8 +25,7 @@ from finmart.plans.load_jobs import check_keys
 from finmart.schemas import MART_TABLES, TABLES
 from finmart.session import apply_defaults, run_dir
 from finmart.sources.pages import landed_pages
-from finmart.sources.tables import (mark_committed, read_spread, read_table, table_path,
-                                    write_table)
+from finmart.sources.tables import mark_committed, read_spread, read_table, write_table
 
 SYNC_INPUTS = ("empresas", "paginas", "raw_eventos", "dim_categoria", "fato_parcela",
                "fato_venda", "sync_control")
@@ -79,8 +78,7 @@ def sync_tenants(spark: SparkSession, tables: dict[str, DataFrame], selected: Da
 
 def _stored(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFrame:
     write_table(df, run, name)
-    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(table_path(run, name))
+    return read_table(spark, run, name)
 
 
 def _inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -14,12 +14,23 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Storage partitioning of tables finmart writes: staging by feed, so readers
+# of some feeds (the ledgers, the dimensions) prune the others at the scan.
+PARTITIONING: dict[str, tuple[str, ...]] = {"raw_eventos": ("endpoint",)}
+
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the Parquet table at ``path`` with the schema of table ``name``,
+    columns in schema order whether or not the files are partitioned."""
+    if name not in TABLES:
+        return spark.read.parquet(path)
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema."""
-    reader = spark.read
-    if name in TABLES:
-        reader = reader.schema(TABLES[name])
-    return reader.parquet(table_path(root, name))
+    return read_path(spark, table_path(root, name), name)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -38,10 +49,15 @@ def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread(read_table(spark, root, name))
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Overwrite table ``name`` under ``root``; returns its path."""
+def write_table(df: DataFrame, root: str, name: str,
+                partition_by: tuple[str, ...] | None = None) -> str:
+    """Write table ``name`` under ``root`` (a new location; an existing one is
+    an error), partitioned as ``PARTITIONING`` says unless told otherwise;
+    returns its path."""
     path = table_path(root, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
+    if partition_by is None:
+        partition_by = PARTITIONING.get(name, ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

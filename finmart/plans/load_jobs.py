@@ -81,8 +81,7 @@ def fingerprint_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Last item per tenant, feed, run and external id, over all landed runs."""
-    pages = _read(spark, root, "paginas")
-    items = S.with_external_id(P.unwrap(P.landed_pages(pages), keep=("recebido_em",)))
+    items = S.with_external_id(P.page_items(_read(spark, root, "paginas")))
     return (S.latest_per_key(items)
             .select("empresa_id", "endpoint", "batch_id", "id_externo", "request_no", "page",
                     "posicao", "item"))

@@ -6,9 +6,9 @@ item list found in the body's envelope. Everything downstream works from it:
 unwrapping items, extracting their external ids, fingerprints, validation and
 run-log counts.
 
-Identical repeated page rows are collapsed where the output is keyed by page
-position; the staging merge instead lets its key-level aggregation absorb
-them, which saves a shuffle of the page bodies.
+Outputs keyed by page position read each page's latest landing; the staging
+merge and the run log instead let their key-level aggregations absorb
+re-landed pages, which saves a shuffle of the page bodies.
 """
 
 from __future__ import annotations
@@ -71,12 +71,22 @@ def unwrap(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                            "__v", js.canonical(F.col("__v")).alias("item"))
 
 
+def latest_landing(landed: DataFrame) -> DataFrame:
+    """One row per page: identical re-landed rows collapse, and a page landed
+    again with other content is represented by its latest landing."""
+    w = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("recebido_em"), F.desc("row_digest"))
+    return landed.withColumn("__n", F.row_number().over(w)).filter("__n = 1").drop("__n")
+
+
+def page_items(pages: DataFrame) -> DataFrame:
+    """Unwrapped items of each page's latest landing, with its arrival time."""
+    return unwrap(latest_landing(landed_pages(pages)), keep=("recebido_em",))
+
+
 def unwrap_envelope(pages: DataFrame) -> DataFrame:
     """One row per item of every landed page, whatever the envelope shape;
     identical repeated page rows count once."""
-    items = unwrap(landed_pages(pages), keep=("row_digest",))
-    return (items.dropDuplicates([*PAGE_KEY, "row_digest", "posicao"])
-            .select(*PAGE_KEY, "posicao", "item"))
+    return page_items(pages).select(*PAGE_KEY, "posicao", "item")
 
 
 def with_external_id(items: DataFrame) -> DataFrame:
@@ -87,17 +97,13 @@ def with_external_id(items: DataFrame) -> DataFrame:
 
 def extract_external_id(pages: DataFrame) -> DataFrame:
     """Unwrapped items with their external id; items without one are dropped."""
-    items = unwrap(landed_pages(pages), keep=("row_digest",))
-    items = items.dropDuplicates([*PAGE_KEY, "row_digest", "posicao"])
-    return with_external_id(items).select(*PAGE_KEY, "posicao", "id_externo", "item")
+    return with_external_id(page_items(pages)).select(*PAGE_KEY, "posicao", "id_externo", "item")
 
 
 def fingerprint_payloads(pages: DataFrame) -> DataFrame:
     """Items with external id and a SHA-256 digest of their canonical JSON:
     equal digests exactly for equal JSON values."""
-    items = unwrap(landed_pages(pages), keep=("row_digest",))
-    items = items.dropDuplicates([*PAGE_KEY, "row_digest", "posicao"])
-    return (with_external_id(items)
+    return (with_external_id(page_items(pages))
             .select(*PAGE_KEY, "posicao", "id_externo", js.digest(F.col("__v")).alias("digest")))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.operators.ranking import top_per_tenant
+from finmart.operators.tables import shape_for_export
 from finmart.schemas import MONEY_SUM
 
 RECEIVABLE, PAYABLE = "RECEBER", "PAGAR"
@@ -363,6 +364,4 @@ def sync_history(log: DataFrame, limit: int | None = 20) -> DataFrame:
 def cash_flow_export(series: DataFrame) -> DataFrame:
     """Cash-flow series shaped for report consumers: ISO date text (NULL kept)
     and floating-point measures with NULL as 0."""
-    return series.select(
-        "empresa_id", F.date_format("data", "yyyy-MM-dd").alias("data"),
-        *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in MEASURES])
+    return shape_for_export(series.select("empresa_id", "data", *MEASURES))

@@ -105,6 +105,26 @@ def unprotect_columns(df: DataFrame, columns, key: Column) -> DataFrame:
                        for c in df.columns])
 
 
+def shape_for_export(df: DataFrame, keep=()) -> DataFrame:
+    """Shape a report for consumers: decimal measures become doubles with
+    NULL as 0, dates become ISO ``yyyy-MM-dd`` text (NULL stays NULL),
+    timestamps ISO text in UTC; columns in ``keep`` pass unchanged."""
+    cols = []
+    for field in df.schema.fields:
+        c, kind = F.col(field.name), field.dataType.typeName()
+        if field.name in keep:
+            cols.append(c)
+        elif kind == "decimal":
+            cols.append(F.coalesce(c.cast("double"), F.lit(0.0)).alias(field.name))
+        elif kind == "date":
+            cols.append(F.date_format(c, "yyyy-MM-dd").alias(field.name))
+        elif kind == "timestamp":
+            cols.append(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias(field.name))
+        else:
+            cols.append(c)
+    return df.select(*cols)
+
+
 def export_json(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as JSON records, one object per row, keeping NULL fields
     as ``null``."""

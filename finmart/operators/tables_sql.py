@@ -51,3 +51,27 @@ TABLE_SQL = {
     "cascade_delete": CASCADE_DELETE_COUNTS,
     "scan_staging": SCAN_STAGING,
 }
+
+FEED_REQUESTS = """
+with due as (
+  select id as empresa_id from empresas
+  where ativo and sync_ativo and ca_refresh_token_enc is not null
+    and (ultimo_sync_em is null
+         or ultimo_sync_em < timestamptz '2025-07-01 00:00:00+00'
+                             - to_minutes(sync_frequencia_min::bigint))),
+w as (select strftime(date '2025-07-01' - interval 1095 day, '%Y-%m-%d') as de,
+             strftime(date '2025-07-01' + interval 730 day, '%Y-%m-%d') as ate),
+r as (
+  select 1 as request_no, 'categorias' as endpoint, map {'tipo': 'RECEITA'} as parametros
+  union all select 2, 'categorias', map {'tipo': 'DESPESA'}
+  union all select 3, 'centros_custo', map {'filtro_rapido': 'TODOS'}
+  union all select 4, 'contas_financeiras', map {'filtro_rapido': 'TODOS'}
+  union all select 5, 'contas_pagar', map {'data_vencimento_de': (select de from w),
+                                            'data_vencimento_ate': (select ate from w)}
+  union all select 6, 'contas_receber', map {'data_vencimento_de': (select de from w),
+                                              'data_vencimento_ate': (select ate from w)}
+  union all select 7, 'vendas', map([]::varchar[], []::varchar[]))
+select due.empresa_id, r.request_no, r.endpoint, r.parametros from due cross join r
+"""
+
+TABLE_SQL["feed_requests"] = FEED_REQUESTS

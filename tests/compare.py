@@ -33,6 +33,8 @@ def _norm(v):
         return v.normalize() if v == v.to_integral() else v.quantize(decimal.Decimal("0.01"))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 

@@ -87,11 +87,22 @@ def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
                     "posicao", "item"))
 
 
+def _merge(spark: SparkSession, root: str, keep_parse: bool):
+    """The staging merge of every landed page; with ``keep_parse`` the parsed
+    pages are persisted so each body is parsed once (the caller unpersists)."""
+    pages = _read(spark, root, "paginas")
+    landed = P.landed_pages(pages)
+    if keep_parse:
+        landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
+    return S.upsert_staging(_read(spark, root, "raw_eventos"), pages, landed), landed
+
+
 def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
     """Merge every good landed feed run into staging; writes the new staging."""
-    merged = S.upsert_staging(_read(spark, root, "raw_eventos"), _read(spark, root, "paginas"))
+    merged, landed = _merge(spark, root, keep_parse=True)
     run = run_dir(spark, "upsert_staging")
     out = _written(spark, run, "staging_merge", merged)
+    landed.unpersist()
     write_table(out.drop("change"), run, "raw_eventos")
     mark_committed(spark, run)
     return out
@@ -99,7 +110,7 @@ def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Keys per tenant, feed and change label of the staging merge."""
-    merged = S.upsert_staging(_read(spark, root, "raw_eventos"), _read(spark, root, "paginas"))
+    merged, _ = _merge(spark, root, keep_parse=False)
     return S.staging_change_counts(merged)
 
 

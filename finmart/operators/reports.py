@@ -168,10 +168,25 @@ def receivables_aging(installments: DataFrame, as_of,
                  _sum28(open_balance()).alias("saldo_aberto")))
 
 
-def aging_detail(installments: DataFrame, as_of, closed_statuses=CLOSED_STATUSES) -> DataFrame:
-    """Aging of both types by bucket with count, open balance, forecast and
-    paid; ``posicao`` orders each tenant by type, then bucket (undated last)."""
+def for_tenants(df: DataFrame, tenants=None, column: str = "empresa_id") -> DataFrame:
+    """Rows of the given tenants (ids, or a DataFrame with ``empresa_id``);
+    all rows when ``tenants`` is None."""
+    if tenants is None:
+        return df
+    if isinstance(tenants, DataFrame):
+        ids = tenants.select(F.col("empresa_id").alias(column)).distinct()
+        return df.join(ids, column, "left_semi")
+    return df.filter(F.col(column).isin(*list(tenants)))
+
+
+def aging_detail(installments: DataFrame, as_of, closed_statuses=CLOSED_STATUSES,
+                 tipo: str | None = None) -> DataFrame:
+    """Aging of both types (or only ``tipo``) by bucket with count, open
+    balance, forecast and paid; ``posicao`` orders each tenant by type, then
+    bucket (undated last)."""
     rows = _open_items(installments, closed_statuses)
+    if tipo is not None:
+        rows = rows.filter(F.col("tipo") == tipo)
     agg = (rows.groupBy(F.col("empresa_id"), F.col("tipo"),
                         _aging_bucket(as_of, AGING_DETAIL_LABELS).alias("faixa"))
            .agg(F.count(F.lit(1)).alias("qtd_parcelas"),
@@ -208,11 +223,15 @@ def installment_status(installments: DataFrame, as_of) -> DataFrame:
         "descricao")
 
 
-def latest_installments(installments: DataFrame, as_of, limit: int | None = 500) -> DataFrame:
+def latest_installments(installments: DataFrame, as_of, limit: int | None = 500,
+                        tipo: str | None = None) -> DataFrame:
     """Per tenant, the ``limit`` installments with the latest due dates (NULL
-    last, then ``parcela_id``); payables and receivables share the limit."""
+    last, then ``parcela_id``); payables and receivables share the limit, and
+    ``tipo`` filters after it, as the dashboard's type switch does."""
     ranked = top_per_tenant(installment_status(installments, as_of),
                             [F.desc_nulls_last("data_vencimento"), F.asc("parcela_id")], limit)
+    if tipo is not None:
+        ranked = ranked.filter(F.col("tipo") == tipo)
     return ranked.select("empresa_id", "parcela_id", "posicao", "tipo", "pessoa_nome",
                          "data_vencimento", "data_pagamento", "valor_previsto", "valor_pago",
                          "saldo_aberto", "status", "situacao_calculada", "dias_atraso",

@@ -148,3 +148,11 @@ def test_situation_and_latest(facts):
     assert status[("A", "r9")].situacao_calculada == "ABERTO"
     latest = R.latest_installments(facts, AS_OF, 3).filter("empresa_id = 'A'")
     assert [r.parcela_id for r in latest.orderBy("posicao").collect()] == ["p2", "r1", "r2"]
+
+
+def test_type_filters_and_tenant_filter(facts):
+    latest = R.latest_installments(facts, AS_OF, 3, tipo="RECEBER").filter("empresa_id = 'A'")
+    assert [r.parcela_id for r in latest.orderBy("posicao").collect()] == ["r1", "r2"]
+    aging = R.aging_detail(facts, AS_OF, tipo="PAGAR")
+    assert {r.tipo for r in aging.collect()} == {"PAGAR"}
+    assert {r.empresa_id for r in R.for_tenants(facts, ["B"]).collect()} == {"B"}

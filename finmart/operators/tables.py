@@ -53,6 +53,40 @@ def constraint_violations(tenants: DataFrame, tables: dict[str, DataFrame]) -> D
     return out.distinct()
 
 
+def check_constraints(df: DataFrame, keys=(), not_null=(), unique=(), tenants=None,
+                      tenant_column: str = "empresa_id") -> DataFrame:
+    """Rows of ``df`` a relational table would reject, each with ``regra``:
+    ``chave_repetida`` (key shared by several rows), ``chave_nula`` /
+    ``coluna_nula`` (NULL in a key or required column), ``valor_repetido``
+    (a non-NULL value of a ``unique`` column held by several rows) and
+    ``tenant_desconhecido`` (tenant not in ``tenants``, when given)."""
+    keys, not_null, unique = list(keys), list(not_null), list(unique)
+    out = []
+    if keys:
+        repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+                    .filter(F.col("__n") > 1).drop("__n"))
+        out.append(df.join(repeated, keys, "left_semi").withColumn("regra", F.lit("chave_repetida")))
+        out.append(df.filter(F.greatest(*[F.col(k).isNull() for k in keys]))
+                   .withColumn("regra", F.lit("chave_nula")))
+    if not_null:
+        out.append(df.filter(F.greatest(*[F.col(c).isNull() for c in not_null]))
+                   .withColumn("regra", F.lit("coluna_nula")))
+    for col in unique:
+        held = (df.filter(F.col(col).isNotNull()).groupBy(col)
+                .agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).drop("__n"))
+        out.append(df.join(held, col, "left_semi").withColumn("regra", F.lit("valor_repetido")))
+    if tenants is not None:
+        bad = unknown_tenants(df.select(F.col(tenant_column).alias("empresa_id")), tenants)
+        out.append(df.join(bad.withColumnRenamed("empresa_id", tenant_column), tenant_column,
+                           "left_semi").withColumn("regra", F.lit("tenant_desconhecido")))
+    if not out:
+        return df.limit(0).withColumn("regra", F.lit(None).cast("string"))
+    result = out[0]
+    for part in out[1:]:
+        result = result.unionByName(part)
+    return result.select(*df.columns, "regra")
+
+
 def tenant_row_counts(tables: dict[str, DataFrame], deleted: DataFrame,
                       tenant_columns: dict[str, str]) -> DataFrame:
     """Rows of each deleted tenant in each table (0 included): empresa_id,
@@ -125,6 +159,12 @@ def shape_for_export(df: DataFrame, keep=()) -> DataFrame:
     return df.select(*cols)
 
 
+def export_report(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("empresa_id",)
+                  ) -> str:
+    """Shape a report for consumers and write it as JSON records per tenant."""
+    return export_json(shape_for_export(df, keep=partition_by), path, partition_by)
+
+
 def export_json(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as JSON records, one object per row, keeping NULL fields
     as ``null``."""

@@ -53,10 +53,14 @@ def check_keys(df: DataFrame, table: str) -> None:
         raise ValueError(f"{table}: repeated or NULL key")
 
 
-def _staging_build(spark: SparkSession, root: str, names=MART_FIELDS):
-    """Staging, its parsed fields (kept for reuse), rejects and blocked tenants."""
+def _staging_build(spark: SparkSession, root: str, names=MART_FIELDS, keep: bool = False):
+    """Staging, its parsed fields, rejects and blocked tenants. With ``keep``
+    the parsed fields are persisted for reuse (the caller unpersists them
+    once its writes are done); lazily returned results never keep them."""
     staging = _read(spark, root, "raw_eventos")
-    fields = payload_fields(staging, names).persist(StorageLevel.MEMORY_AND_DISK)
+    fields = payload_fields(staging, names)
+    if keep:
+        fields = fields.persist(StorageLevel.MEMORY_AND_DISK)
     rejects = cast_failures(fields, MART_CHECKS)
     blocked = M.blocked_tenants(rejects, staging)
     return staging, fields, rejects, blocked
@@ -168,40 +172,44 @@ def fact_sales_build(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_category_load(spark: SparkSession, root: str) -> DataFrame:
     """Category dimension after the type-1 upsert of staged categories."""
-    _, fields, _, blocked = _staging_build(spark, root)
+    _, fields, _, blocked = _staging_build(spark, root, keep=True)
     dim = M.dim_category(fields, blocked, _read(spark, root, "dim_categoria"))
     run = run_dir(spark, "dim_category_load")
     out = _written(spark, run, "dim_categoria", dim)
+    fields.unpersist()
     mark_committed(spark, run)
     return out
 
 
 def dim_cost_center_load(spark: SparkSession, root: str) -> DataFrame:
     """Cost-centre dimension built from staged cost centres."""
-    _, fields, _, blocked = _staging_build(spark, root)
+    _, fields, _, blocked = _staging_build(spark, root, keep=True)
     run = run_dir(spark, "dim_cost_center_load")
     out = _written(spark, run, "dim_centro_custo", M.dim_cost_center(fields, blocked))
+    fields.unpersist()
     mark_committed(spark, run)
     return out
 
 
 def dim_financial_account_load(spark: SparkSession, root: str) -> DataFrame:
     """Financial-account dimension built from staged accounts."""
-    _, fields, _, blocked = _staging_build(spark, root)
+    _, fields, _, blocked = _staging_build(spark, root, keep=True)
     run = run_dir(spark, "dim_financial_account_load")
     out = _written(spark, run, "dim_conta_financeira", M.dim_financial_account(fields, blocked))
+    fields.unpersist()
     mark_committed(spark, run)
     return out
 
 
 def replace_tenant_facts(spark: SparkSession, root: str) -> DataFrame:
     """Installment fact with the rebuilt tenants' rows replaced."""
-    staging, fields, _, blocked = _staging_build(spark, root)
+    staging, fields, _, blocked = _staging_build(spark, root, keep=True)
     rebuilt = M.rebuilt_tenants(staging, blocked)
     facts = M.replace_tenant_facts(_read(spark, root, "fato_parcela"),
                                    M.fact_installments(fields, blocked), rebuilt)
     run = run_dir(spark, "replace_tenant_facts")
     out = _written(spark, run, "fato_parcela", facts)
+    fields.unpersist()
     mark_committed(spark, run)
     return out
 

@@ -89,3 +89,18 @@ def test_money_cast_matches_exact_decimals(spark, texts):
             assert not ok and value is None, text
         else:
             assert ok and value == want, text
+
+
+def test_report_refresh_counts_match_each_report(spark, sf001):
+    from finmart.plans import refresh
+    from finmart.plans.params import as_of
+    got = {(r.relatorio, r.empresa_id): r.linhas
+           for r in refresh.report_refresh(spark, sf001).collect()}
+    tables = {n: read_table(spark, sf001, n) for n in
+              ("empresas", "fato_parcela", "fato_venda", "dim_categoria", "sync_control")}
+    want = {}
+    for name, df in refresh.all_reports(tables, as_of(spark)).items():
+        for r in df.groupBy("empresa_id").count().collect():
+            want[(name, r.empresa_id)] = r["count"]
+    assert got == want
+    assert {name for name, _ in got} == set(refresh.all_reports(tables, as_of(spark)))

@@ -104,6 +104,9 @@ def apply_tenant_changes(tenants: DataFrame, changes: DataFrame) -> TenantChange
             .checkpoint(eager=True))
     spark = changes.sparkSession
     conflicts = spark.createDataFrame([], "alteracao_id bigint")
+    # Each round settles at least the earliest unsettled request, so the
+    # number of requests bounds the rounds needed.
+    rounds_left = base.count() + 1
     while True:
         decided = _decide(base, conflicts)
         found = _conflicts(decided, _holdings(decided, tenants)).checkpoint(eager=True)
@@ -111,6 +114,9 @@ def apply_tenant_changes(tenants: DataFrame, changes: DataFrame) -> TenantChange
         conflicts = found
         if moved == 0:
             break
+        rounds_left -= 1
+        if rounds_left <= 0:
+            raise RuntimeError("tenant change decisions did not settle")
     decided = _decide(base, conflicts).checkpoint(eager=True)
     return TenantChanges(tenants=_final_tenants(tenants, decided),
                          decisions=decided.select("alteracao_id", "empresa_id", "operacao",

@@ -7,9 +7,10 @@ tenant's requests: a tenant exists from the start or from its first valid
 rejected. The one rule that couples tenants, a ``cnpj`` already held by
 another tenant at that moment, is resolved by fixpoint iteration: each round
 derives every tenant's ``cnpj`` holding intervals from the current decisions
-and re-checks each request against the other tenants' intervals with an
-equi-join on ``cnpj``. Decisions only depend on earlier moments, so the
-rounds settle on the sequential result.
+and re-checks each request against the other tenants' intervals with a
+sweep over each ``cnpj``'s events in moment order (no pairwise join).
+Decisions only depend on earlier moments, so the rounds settle on the
+sequential result.
 """
 
 from __future__ import annotations
@@ -77,17 +78,33 @@ def _holdings(decided: DataFrame, initial: DataFrame) -> DataFrame:
 
 
 def _conflicts(decided: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Requests whose new cnpj another tenant holds at the request's moment."""
-    cand = decided.filter(F.col("operacao").isin("criar", "atualizar")
-                          & F.col("cnpj_new").isNotNull()) \
-        .select("alteracao_id", F.col("empresa_id").alias("x"), F.col("cnpj_new").alias("cnpj"),
-                "__m")
-    h = holdings.select(F.col("empresa_id").alias("y"), "cnpj", "start", "end")
-    hit = cand.join(h, "cnpj").filter(
-        (F.col("x") != F.col("y"))
-        & (F.col("start").isNull() | (F.col("start") < F.col("__m")))
-        & (F.col("end").isNull() | (F.col("__m") < F.col("end"))))
-    return hit.select("alteracao_id").distinct()
+    """Requests whose new cnpj another tenant holds at the request's moment.
+
+    A sweep per cnpj instead of a join: holding starts (+1), ends (-1) and
+    requests are ordered by moment, and a request conflicts when the running
+    count of open holdings of all tenants exceeds its own tenant's. Moments
+    are unique per request, so ties only involve the requester's own
+    holdings, which both counts see alike."""
+    cand = (decided.filter(F.col("operacao").isin("criar", "atualizar")
+                           & F.col("cnpj_new").isNotNull())
+            .select(F.col("cnpj_new").alias("cnpj"), "empresa_id", F.col("__m").alias("at"),
+                    F.lit(1).alias("kind"), F.lit(0).alias("delta"), "alteracao_id"))
+    none = F.lit(None).cast("bigint")
+    starts = holdings.select("cnpj", "empresa_id", F.col("start").alias("at"),
+                             F.lit(2).alias("kind"), F.lit(1).alias("delta"),
+                             none.alias("alteracao_id"))
+    ends = holdings.filter(F.col("end").isNotNull()).select(
+        "cnpj", "empresa_id", F.col("end").alias("at"), F.lit(0).alias("kind"),
+        F.lit(-1).alias("delta"), none.alias("alteracao_id"))
+    events = cand.unionByName(starts).unionByName(ends)
+    order = [F.asc_nulls_first("at"), F.asc("kind")]
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    open_all = F.sum("delta").over(Window.partitionBy("cnpj").orderBy(*order).rowsBetween(*upto))
+    open_own = F.sum("delta").over(
+        Window.partitionBy("cnpj", "empresa_id").orderBy(*order).rowsBetween(*upto))
+    swept = events.select("kind", "alteracao_id", (open_all - open_own).alias("others"))
+    return swept.filter((F.col("kind") == 1) & (F.col("others") > 0)).select("alteracao_id") \
+        .distinct()
 
 
 def apply_tenant_changes(tenants: DataFrame, changes: DataFrame) -> TenantChanges:

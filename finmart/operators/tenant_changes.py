@@ -49,9 +49,11 @@ def _decide(changes: DataFrame, conflicts: DataFrame) -> DataFrame:
     writes = op.isin("criar", "atualizar")
     self_ok = (F.col("nome").isNotNull() & (F.col("freq") >= MIN_FREQUENCY))
     c = c.withColumn("__valid", writes & self_ok & F.col("__conflict").isNull())
-    per_tenant = Window.partitionBy("empresa_id")
-    first_create = F.min(F.when((op == "criar") & F.col("__valid"), F.col("__m"))).over(per_tenant)
-    c = c.withColumn("__first_create", first_create)
+    # First valid create per tenant: a partial aggregate joined back, so a
+    # tenant with many requests is never buffered in one window partition.
+    first_create = (c.filter((op == "criar") & F.col("__valid")).groupBy("empresa_id")
+                    .agg(F.min("__m").alias("__first_create")))
+    c = c.join(first_create, "empresa_id", "left")
     exists_before = F.col("__initial") | F.coalesce(F.col("__first_create") < F.col("__m"),
                                                     F.lit(False))
     reason = (F.when((op == "criar") & exists_before, "id_existente")

@@ -390,3 +390,34 @@ def dim_category(staging_rows, current_rows):
     cols = ("empresa_id", "categoria_id", "nome", "tipo", "ativo", "categoria_pai_id",
             "considera_custo_dre")
     return {tuple(v[c] for c in cols) for v in dim.values()}
+
+
+def legacy_installments(staging_rows):
+    """Installment rows from staged child installments, per the older mapping."""
+    rows = [r for r in staging_rows if r["endpoint"] == "parcelas"]
+    checks = (("numero", integer), ("dataVencimento", date), ("dataPagamento", date),
+              ("valor", money), ("valorPago", money))
+    bad = set()
+    for r in rows:
+        p = loads(r["payload"])
+        if get(p, "_evento_id") is None or any(fn(get(p, f)) == "bad" for f, fn in checks):
+            bad.add(r["empresa_id"])
+    out = set()
+    for r in rows:
+        if r["empresa_id"] in bad:
+            continue
+        p = loads(r["payload"])
+        parent = field_text(get(p, "_evento_tipo"))
+        tipo = {"contas_pagar": "PAGAR", "contas_receber": "RECEBER"}.get(parent)
+        if tipo is None:
+            t = field_text(get(p, "tipo"))
+            tipo = t.upper() if t is not None else ""
+        status = field_text(get(p, "status"))
+        out.add((r["empresa_id"], r["id_externo"], field_text(get(p, "_evento_id")), tipo,
+                 integer(get(p, "numero")), date(get(p, "dataVencimento")),
+                 date(get(p, "dataPagamento")), money(get(p, "valor")),
+                 money(get(p, "valorPago")), status.upper() if status is not None else "",
+                 field_text(get(p, "categoriaId")), field_text(get(p, "centroCustoId")),
+                 field_text(get(p, "contaFinanceiraId")), field_text(get(p, "pessoaNome")),
+                 field_text(get(p, "descricao"))))
+    return out

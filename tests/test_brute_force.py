@@ -88,3 +88,13 @@ def test_fan_out(spark, scale):
                                           brute.canonical(brute.loads(r.payload)))
            for r in fan_out_installments(read_table(spark, root, "paginas")).collect()}
     assert got == brute.fan_out(_rows(root, "paginas"))
+
+
+def test_legacy_installments(spark):
+    from finmart.operators.legacy import legacy_installments
+    from tests.conftest import data_dir
+    root = data_dir("sf0.1")
+    got = {tuple(r) for r in legacy_installments(
+        payload_fields(read_table(spark, root, "raw_eventos"))).collect()}
+    want = brute.legacy_installments(_rows(root, "raw_eventos"))
+    assert want and got == want

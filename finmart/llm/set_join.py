@@ -25,7 +25,7 @@ from finmart.llm.storage import HashFilter, written
 from finmart.llm.text_hashes import NOT_SPACE, blocks, mix, span_hashes, windows
 
 FRAGMENTS = 8
-RARITY_SLOTS = 1 << 16
+RARITY_SLOTS, RARITY_PARTS = 1 << 21, 64
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -46,21 +46,32 @@ def gram_rarity(docs: DataFrame, text_column: str, words: int) -> np.ndarray:
     """In how many documents the n-grams of each hash slot are, summed.
 
     Slots are fixed in number. They only rank n-grams, common ones last, so it
-    does no harm that rare ones share them.
+    does no harm that rare ones share them. Each task sends its counts once, in
+    parts that are added up apart.
     """
+    part = RARITY_SLOTS // RARITY_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_SLOTS, np.int64)
+        total = np.zeros(RARITY_SLOTS, np.uint32)
         for batch in batches:
             for _, grams in _sets(batch.column(0), words):
-                np.add.at(total, grams & np.uint64(RARITY_SLOTS - 1), 1)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+                np.add.at(total, grams & np.uint64(RARITY_SLOTS - 1), np.uint32(1))
+        counts = np.minimum(total, 65_535).astype(np.uint16).reshape(RARITY_PARTS, part)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(RARITY_PARTS)), pa.array([c.tobytes() for c in counts])], names=["part", "counts"])
 
-    found = docs.select(text_column).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    rarity = np.zeros(RARITY_SLOTS, np.int64)
-    rarity[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return rarity
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[i] = sums.get(i, 0) + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], names=["part", "counts"])
+
+    schema = "part long, counts binary"
+    found = docs.select(text_column).mapInArrow(count, schema).repartition(RARITY_PARTS, "part").mapInArrow(add, schema).toArrow()
+    rarity = np.zeros((RARITY_PARTS, part), np.int32)
+    for i, counts in zip(found["part"].to_pylist(), found["counts"]):
+        rarity[i] = np.minimum(np.frombuffer(counts.as_buffer(), np.int64), 2**31 - 1)
+    return rarity.ravel()
 
 
 def prefixes(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int, rarity: np.ndarray) -> DataFrame:
@@ -82,13 +93,11 @@ def prefixes(docs: DataFrame, id_column: str, text_column: str, words: int, perc
     return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(find, schema)
 
 
-def shared_places(found: DataFrame) -> DataFrame:
+def shared_places(nodes: DataFrame) -> DataFrame:
     """Where n-grams that several nodes' prefixes hold stand: gram, node, size, rest.
 
     ``rest`` is how many n-grams the set has from there on, in order of rarity.
     """
-    nodes = found.where("size > 0").select("node", "size", "prefix").dropDuplicates(["node"])
-    nodes = written(nodes, "prefixes")
     shared = nodes.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     is_shared = HashFilter(shared, "gram", bits=1 << 25)
 
@@ -134,18 +143,36 @@ def _may_be_similar(percent: int) -> Column:
         (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
 
 
-def _pairs(joined: DataFrame) -> DataFrame:
-    swap = F.col("x.node") > F.col("y.node")
-    a, b = F.when(swap, F.struct("y.node", "y.size")).otherwise(F.struct("x.node", "x.size")), F.when(swap, F.struct("x.node", "x.size")).otherwise(F.struct("y.node", "y.size"))
-    return joined.select(a.alias("a"), b.alias("b")).distinct().select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"), (F.col("a.size") + F.col("b.size")).alias("sizes"))
+def candidates(joined: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b, sizes) whose prefixes have enough in common.
+
+    If two sets share at least n grams, their prefixes of size - n + k grams
+    share at least k of them.
+    """
+    pairs = written(joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "shared-pairs")
+    in_pairs = HashFilter(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_pairs(batch.column(0).to_numpy())))
+
+    nodes = nodes.mapInArrow(keep, nodes.schema)
+    side = [nodes.select(F.col("node").alias(x), F.col("size").alias(f"{x}_size"), F.col("prefix").alias(f"{x}_prefix")) for x in "ab"]
+    least = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100 + percent))
+    extra = F.least(F.size("a_prefix") - F.col("a_size"), F.size("b_prefix") - F.col("b_size"))
+    return (pairs.join(side[0], "a").join(side[1], "b").where(F.size(F.array_intersect("a_prefix", "b_prefix")) >= least + extra)
+            .select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes")))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, text_column: str, words: int, percent: int) -> DataFrame:
     """The pairs whose summed partial overlaps reach the threshold."""
+    pairs = written(pairs, "pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    sets = fragments(docs, text_column, words, HashFilter(nodes, "node"))
+    pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     left = sets.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("a_grams"))
     right = sets.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("b_grams"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
+    partial = pairs.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select(
         "a", "b", "sizes", F.size(F.array_intersect("a_grams", "b_grams")).alias("overlap"))
     return (partial.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
             .where((100 + percent) * F.col("overlap") >= percent * F.col("sizes")).select("a", "b"))
@@ -162,14 +189,14 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     without an id are linked to others, but give no group its id.
     """
     found = written(prefixes(docs, id_column, text_column, words, percent, gram_rarity(docs, text_column, words)), "set-prefixes")
-    places = written(shared_places(found), "shared-places")
-    sets = written(fragments(docs, text_column, words, HashFilter(places, "node", bits=1 << 25)), "set-fragments")
+    nodes = written(found.where("size > 0").select("node", "size", "prefix").dropDuplicates(["node"]), "set-nodes")
+    places = written(shared_places(nodes), "shared-places")
 
     place = F.struct("node", "size", "rest")
     nearest = F.struct((100 + percent) * F.col("rest") - percent * F.col("size"), "node")
     centres = places.groupBy("gram").agg(F.max_by(place, nearest).alias("centre")).select("gram", "centre.*")
     star = places.alias("x").join(centres.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node")) & _may_be_similar(percent))
-    links = written(verified(_pairs(star), sets, percent), "star-links")
+    links = written(verified(candidates(star, nodes, percent), docs, text_column, words, percent), "star-links")
     roots = connected_components(links)
 
     labelled = places.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -181,7 +208,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = written(open_places.join(mixed, "gram"), "open-places")
     cross = rest.alias("x").join(rest.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node"))
                                  & (F.col("x.root") != F.col("y.root")) & _may_be_similar(percent))
-    more = written(verified(_pairs(cross), sets, percent), "cross-links")
+    more = written(verified(candidates(cross, nodes, percent), docs, text_column, words, percent), "cross-links")
     roots = connected_components(links.unionByName(more))
 
     labelled = found.select("id", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

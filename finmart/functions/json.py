@@ -4,8 +4,8 @@ Payloads stay JSON text at rest and are parsed once per row with
 ``try_parse_json``; invalid text parses to NULL instead of failing the job.
 Variant stores objects with sorted keys and numbers in a normalized form, so
 ``to_json`` of a parsed value is a canonical text: key order, white space and
-number spelling (``1`` vs ``1.0``) disappear, while string contents are kept
-exactly. Equality of canonical texts is equality of JSON values.
+number spelling (``1``, ``1.0``, ``1e0``) disappear, while string contents are
+kept exactly. Numbers of over 38 digits are compared as doubles. Equality of canonical texts is equality of JSON values.
 """
 
 from __future__ import annotations
@@ -17,9 +17,28 @@ from pyspark.sql import functions as F
 ENVELOPE_KEYS = ("itens", "items", "data", "result", "content")
 
 
+# The parser ignores what follows the first value, so a text is parsed as the
+# first element of an array that must end with this one.
+END = "end of the text"
+
+# A JSON string, or a number outside of strings.
+STRING_OR = r'("(?:[^"\\]|\\.)*+")|'
+
+
 def parse(text: Column) -> Column:
-    """JSON text to Variant; NULL for NULL or invalid text."""
-    return F.try_parse_json(text)
+    """JSON text to Variant; NULL for NULL or invalid text, such as a text
+    with anything but white space after its first value."""
+    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    return F.get(F.transform(F.array(closed), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == END)
+        & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant"))), 0)
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON text with each number made a string, so that parsing keeps ``1.50``."""
+    marked = F.regexp_replace(text, STRING_OR + r"(-?\d[\d.eE+-]*)", "$1\u0001$2\u0002")
+    return F.translate(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), "\u0001\u0002", '""')
 
 
 def field(v: Column, path: str) -> Column:
@@ -28,8 +47,9 @@ def field(v: Column, path: str) -> Column:
 
 
 def text(v: Column, path: str = "$") -> Column:
-    """Field text: a JSON string as is, a number or boolean as written
-    (normalized), an object or array as JSON; NULL when missing or JSON null."""
+    """Field text: a JSON string as is, a boolean as written, an object or array
+    as JSON; NULL when missing or JSON null. A number is as written where the
+    value comes from ``numbers_as_text``, else normalized."""
     return F.try_variant_get(v, path, "string")
 
 
@@ -48,12 +68,12 @@ def kind(v: Column) -> Column:
 
 def canonical(v: Column) -> Column:
     """Canonical JSON text of a Variant (sorted keys, normalized numbers)."""
-    return F.to_json(v)
+    return F.regexp_replace(F.to_json(v), STRING_OR + r"(-?\d+)\.0(?![\d.eE])", "$1$2")
 
 
 def digest(v: Column) -> Column:
     """SHA-256 hex of the canonical text: equal exactly for equal JSON values."""
-    return F.sha2(F.to_json(v), 256)
+    return F.sha2(canonical(v), 256)
 
 
 def as_array(v: Column) -> Column:

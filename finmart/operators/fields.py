@@ -82,10 +82,11 @@ def payload_fields(staging: DataFrame, names: tuple[str, ...] | None = None) ->
     of money fields), parsing each payload once."""
     wanted = names or tuple(PAYLOAD_FIELDS)
     parsed = staging.select("empresa_id", "endpoint", "id_externo",
-                            js.parse(F.col("payload")).alias("__v"))
+                            js.parse(F.col("payload")).alias("__v"),
+                            js.parse(js.numbers_as_text(F.col("payload"))).alias("__written"))
     cols = [F.col("empresa_id"), F.col("endpoint"), F.col("id_externo")]
     for name in wanted:
-        cols.append(js.text(F.col("__v"), PAYLOAD_FIELDS[name]).alias(name))
+        cols.append(js.text(F.col("__written"), PAYLOAD_FIELDS[name]).alias(name))
         if name in MONEY_FIELDS:
             cols.append(js.kind(js.field(F.col("__v"), PAYLOAD_FIELDS[name])).alias(kind_col(name)))
     return parsed.select(*cols)

@@ -17,6 +17,7 @@ measuring them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -211,6 +212,7 @@ class MartBuild:
     blocked: DataFrame
     rebuilt: DataFrame
     tables: dict[str, DataFrame]
+    rebuild: Callable[[DataFrame], MartBuild] | None = None
 
     def summary(self, staging: DataFrame) -> DataFrame:
         """One row per staged tenant and mart table: ``linhas`` in the new table."""
@@ -229,10 +231,13 @@ class MartBuild:
 
 def build_mart(staging: DataFrame, dim_categoria: DataFrame, fato_parcela: DataFrame,
                fato_venda: DataFrame, rejects: DataFrame | None = None,
-               fields: DataFrame | None = None) -> MartBuild:
-    """Rebuild all five mart tables of every staged tenant from staging alone.
+               fields: DataFrame | None = None, dim_centro_custo: DataFrame | None = None,
+               dim_conta_financeira: DataFrame | None = None,
+               also_blocked: DataFrame | None = None) -> MartBuild:
+    """Rebuild all five mart tables of every staged tenant from staging.
 
-    Cost-centre and account dimensions start empty; blocked tenants keep their
+    Staged cost centres and accounts are upserted into the current dimensions,
+    which start empty when not given; blocked tenants keep their
     category and fact rows as they were. ``fields`` (``payload_fields`` of
     this staging) and ``rejects`` may be passed in when already computed, so
     payloads are parsed once for all five tables."""
@@ -241,17 +246,48 @@ def build_mart(staging: DataFrame, dim_categoria: DataFrame, fato_parcela: DataF
     if rejects is None:
         rejects = cast_failures(fields, MART_CHECKS)
     blocked = blocked_tenants(rejects, staging)
+    if also_blocked is not None:
+        blocked = blocked.unionByName(also_blocked).distinct()
     rebuilt = rebuilt_tenants(staging, blocked)
+
+    def upserted(name: str, staged: DataFrame, current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return staged
+        return upsert_table(current, staged, KEYS[name],
+                            tuple(c for c in current.columns if c not in KEYS[name]))
+
     tables = {
         "dim_categoria": dim_category(fields, blocked, dim_categoria),
-        "dim_centro_custo": dim_cost_center(fields, blocked),
-        "dim_conta_financeira": dim_financial_account(fields, blocked),
+        "dim_centro_custo": upserted("dim_centro_custo", dim_cost_center(fields, blocked),
+                                     dim_centro_custo),
+        "dim_conta_financeira": upserted("dim_conta_financeira",
+                                         dim_financial_account(fields, blocked),
+                                         dim_conta_financeira),
         "fato_parcela": replace_tenant_facts(
             fato_parcela, fact_installments(fields, blocked), rebuilt),
         "fato_venda": replace_tenant_facts(
             fato_venda, fact_sales(fields, blocked), rebuilt),
     }
-    return MartBuild(rejects=rejects, blocked=blocked, rebuilt=rebuilt, tables=tables)
+    return MartBuild(
+        rejects=rejects, blocked=blocked, rebuilt=rebuilt, tables=tables,
+        rebuild=lambda bad: build_mart(staging, dim_categoria, fato_parcela, fato_venda, rejects,
+                                       fields, dim_centro_custo, dim_conta_financeira, bad))
+
+
+def without_repeated_keys(build: MartBuild, store: Callable[[DataFrame], DataFrame]) -> MartBuild:
+    """``build`` with every tenant blocked for which a key would repeat or be NULL.
+
+    ``store`` keeps the tenants found and returns them, so they are found once,
+    before any mart table is written."""
+    bad = None
+    for name in MART_TABLES:
+        keys = KEYS[name]
+        rows = build.tables[name].join(build.rebuilt, "empresa_id", "left_semi")
+        no_key = F.greatest(*[F.col(k).isNull() for k in keys])
+        repeated = (rows.groupBy(*keys).count().filter((F.col("count") > 1) | no_key)
+                    .select("empresa_id"))
+        bad = repeated if bad is None else bad.unionByName(repeated)
+    return build.rebuild(store(bad.distinct()))
 
 
 __all__ = ["build_mart", "fact_installments", "fact_sales", "dim_category", "dim_cost_center",

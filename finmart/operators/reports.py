@@ -52,10 +52,9 @@ def _sum28(c: Column) -> Column:
 
 
 def _fed_sum(feeds: Column, amount: Column) -> Column:
-    """Sum of ``amount`` over rows where ``feeds``: 0 when no row feeds it,
-    NULL when every feeding amount is NULL."""
-    return (F.when(F.count_if(feeds) == 0, F.lit(0))
-            .otherwise(F.sum(F.when(feeds, amount))).cast(MONEY_SUM))
+    """Sum of ``amount`` over rows where ``feeds``, other rows giving 0: NULL
+    only when every row of the group feeds a NULL amount."""
+    return F.sum(F.when(feeds, amount).otherwise(F.lit(0))).cast(MONEY_SUM)
 
 
 def data_ref() -> Column:

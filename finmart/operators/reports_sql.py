@@ -8,18 +8,10 @@ code, so the tests can compare both on the same tables.
 
 DAILY_CASH_FLOW = """
 select empresa_id, coalesce(data_pagamento, data_vencimento) as data_ref,
-  case when count(*) filter (where tipo = 'RECEBER' and data_pagamento is not null) = 0 then 0
-       else sum(valor_pago) filter (where tipo = 'RECEBER' and data_pagamento is not null) end
-       ::decimal(28,2) as entrada_realizada,
-  case when count(*) filter (where tipo = 'PAGAR' and data_pagamento is not null) = 0 then 0
-       else sum(valor_pago) filter (where tipo = 'PAGAR' and data_pagamento is not null) end
-       ::decimal(28,2) as saida_realizada,
-  case when count(*) filter (where tipo = 'RECEBER' and data_pagamento is null) = 0 then 0
-       else sum(valor_previsto) filter (where tipo = 'RECEBER' and data_pagamento is null) end
-       ::decimal(28,2) as entrada_prevista,
-  case when count(*) filter (where tipo = 'PAGAR' and data_pagamento is null) = 0 then 0
-       else sum(valor_previsto) filter (where tipo = 'PAGAR' and data_pagamento is null) end
-       ::decimal(28,2) as saida_prevista
+  sum(case when tipo = 'RECEBER' and data_pagamento is not null then valor_pago else 0 end)::decimal(28,2) as entrada_realizada,
+  sum(case when tipo = 'PAGAR' and data_pagamento is not null then valor_pago else 0 end)::decimal(28,2) as saida_realizada,
+  sum(case when tipo = 'RECEBER' and data_pagamento is null then valor_previsto else 0 end)::decimal(28,2) as entrada_prevista,
+  sum(case when tipo = 'PAGAR' and data_pagamento is null then valor_previsto else 0 end)::decimal(28,2) as saida_prevista
 from fato_parcela group by 1, 2
 """
 

@@ -22,19 +22,15 @@ from finmart.operators.fields import MART_CHECKS, MART_FIELDS, cast_failures, pa
 from finmart.operators.tenant_changes import apply_tenant_changes as fold_tenant_changes
 from finmart.plans import params
 from finmart.plans.concurrency import run_all
-from finmart.schemas import KEYS, MART_TABLES, TABLES
+from finmart.schemas import MART_TABLES, TABLES
 from finmart.session import apply_defaults, run_dir
 from finmart.sources import pages as P
-from finmart.sources.tables import mark_committed, read_spread, read_table, write_table
+from finmart.sources.tables import mark_committed, read_table, write_table
 
 
-JSON_TABLES = ("raw_eventos", "paginas")
-
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     apply_defaults(spark)
-    if name in JSON_TABLES:
-        return read_spread(spark, root, name)
     return read_table(spark, root, name)
 
 
@@ -43,16 +39,6 @@ def _written(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFra
     return read_table(spark, run, name)
 
 
-def check_keys(df: DataFrame, table: str) -> None:
-    """Fail when a key column is NULL or a key repeats in ``df``."""
-    keys = list(KEYS[table])
-    null_key = F.greatest(*[F.col(k).isNull().cast("int") for k in keys])
-    bad = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-           .filter((F.col("n") > 1) | (null_key == 1)).limit(1).count())
-    if bad:
-        raise ValueError(f"{table}: repeated or NULL key")
-
-
 def _staging_build(spark: SparkSession, root: str, names=MART_FIELDS, keep: bool = False):
     """Staging, its parsed fields, rejects and blocked tenants. With ``keep``
     the parsed fields are persisted for reuse (the caller unpersists them
@@ -215,14 +201,9 @@ def replace_tenant_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_mart(spark: SparkSession, build: M.MartBuild, run: str) -> dict[str, DataFrame]:
-    """Write the five mart tables of ``build`` into ``run``, check
-    every table's keys, then mark the run committed. Returns the written
-    tables read back."""
-    written = {}
-    for name in MART_TABLES:
-        written[name] = _written(spark, run, name, build.tables[name])
-    for name in MART_TABLES:
-        check_keys(written[name], name)
+    """Write the five mart tables of ``build`` into ``run`` and mark it
+    committed. Returns the written tables read back."""
+    written = {name: _written(spark, run, name, build.tables[name]) for name in MART_TABLES}
     mark_committed(spark, run)
     return written
 
@@ -237,6 +218,7 @@ def materialize_mart(spark: SparkSession, root: str) -> DataFrame:
     build = M.build_mart(staging, _read(spark, root, "dim_categoria"),
                          _read(spark, root, "fato_parcela"), _read(spark, root, "fato_venda"),
                          rejects=rejects, fields=fields)
+    build = M.without_repeated_keys(build, lambda bad: _written(spark, run, "chaves_repetidas", bad))
     written = write_mart(spark, build, run)
     fields.unpersist()
     summary = M.MartBuild(build.rejects, build.blocked, build.rebuilt,

@@ -12,6 +12,8 @@ tenants are no longer due.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +23,12 @@ from finmart.operators import staging as S
 from finmart.operators import tenants as T
 from finmart.operators.fields import MART_CHECKS, MART_FIELDS, cast_failures, payload_fields
 from finmart.plans import params
-from finmart.plans.load_jobs import check_keys
-from finmart.schemas import MART_TABLES, TABLES
+from finmart.schemas import KEYS, MART_TABLES, MONEY, TABLES
 from finmart.session import apply_defaults, run_dir
 from finmart.sources.pages import landed_pages
-from finmart.sources.tables import mark_committed, read_spread, read_table, write_table
+from finmart.sources.tables import mark_committed, read_path, read_table, table_path, write_table
 
-SYNC_INPUTS = ("empresas", "paginas", "raw_eventos", "dim_categoria", "fato_parcela",
-               "fato_venda", "sync_control")
+SYNC_INPUTS = ("empresas", "paginas", "raw_eventos", *MART_TABLES, "sync_control")
 
 
 def sync_tenants(spark: SparkSession, tables: dict[str, DataFrame], selected: DataFrame, now,
@@ -51,10 +51,14 @@ def sync_tenants(spark: SparkSession, tables: dict[str, DataFrame], selected: Da
     fields = payload_fields(own_staging, MART_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     rejects = _stored(spark, run, "payload_cast_rejects", cast_failures(fields, MART_CHECKS))
     build = M.build_mart(own_staging, tables["dim_categoria"], tables["fato_parcela"],
-                         tables["fato_venda"], rejects=rejects, fields=fields)
+                         tables["fato_venda"], rejects=rejects, fields=fields,
+                         dim_centro_custo=tables["dim_centro_custo"],
+                         dim_conta_financeira=tables["dim_conta_financeira"])
+    build = M.without_repeated_keys(
+        build, lambda bad: _stored(spark, run, "chaves_repetidas", bad))
     blocked = _stored(spark, run, "bloqueadas", build.blocked.join(ids, "empresa_id", "left_semi"))
     for name in MART_TABLES:
-        check_keys(_stored(spark, run, name, build.tables[name]), name)
+        write_table(build.tables[name], run, name)
     fields.unpersist()
     flagged = blocked.withColumn("__blocked", F.lit(True))
     mart_rows = (ids.join(flagged, "empresa_id", "left")
@@ -67,7 +71,9 @@ def sync_tenants(spark: SparkSession, tables: dict[str, DataFrame], selected: Da
         .unionByName(mart_rows)
     current_log = tables["sync_control"]
     new_log = log.drop("batch_id").select(*TABLES["sync_control"].fieldNames()) \
-        .join(current_log.select("run_id"), "run_id", "left_anti")
+        .join(current_log.select("run_id", "empresa_id", "endpoint"),
+              ["run_id", "empresa_id", "endpoint"], "left_anti") \
+        .select(*current_log.columns)
     write_table(current_log.unionByName(new_log), run, "sync_control")
     synced = ids.join(blocked, "empresa_id", "left_anti")
     write_table(T.mark_synced(tables["empresas"], synced, now), run, "empresas")
@@ -83,8 +89,7 @@ def _stored(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFram
 
 def _inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     apply_defaults(spark)
-    return {n: read_spread(spark, root, n) if n in ("raw_eventos", "paginas")
-            else read_table(spark, root, n) for n in SYNC_INPUTS}
+    return {n: read_table(spark, root, n) for n in SYNC_INPUTS}
 
 
 def scheduled_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +110,34 @@ def manual_sync(spark: SparkSession, root: str) -> DataFrame:
     run = run_dir(spark, "manual_sync")
     write_table(verdicts, run, "pedidos_julgados")
     return sync_tenants(spark, tables, accepted, now, run)
+
+
+def consecutive_syncs(spark: SparkSession, root: str) -> DataFrame:
+    """Two timed runs a day apart, the second over the next day's pages and
+    starting from the tables the first left; returns the rows of the final
+    mart. Every run's tables stay in their own folder."""
+    now = params.now(spark)
+    tables = _inputs(spark, root)
+    for day, pages in enumerate(("paginas", "paginas_seguintes")):
+        at = now + dt.timedelta(days=day)
+        landed = read_path(spark, table_path(root, pages), "paginas")
+        run = run_dir(spark, "consecutive_syncs")
+        due = T.tenants_due(tables["empresas"], at).select(F.col("id").alias("empresa_id"))
+        sync_tenants(spark, tables | {"paginas": landed}, due, at, run)
+        tables = {n: read_table(spark, run, n) for n in SYNC_INPUTS if n != "paginas"}
+    missing = F.lit(None).cast("string")
+    names = {"dim_conta_financeira": "saldo_inicial", "fato_parcela": "valor_previsto",
+             "fato_venda": "valor_total"}
+    rows = None
+    for name in MART_TABLES:
+        table = tables[name]
+        person = next(c for c in ("pessoa_nome", "cliente_nome", "nome") if c in table.columns)
+        part = table.select(
+            F.lit(name).alias("tabela"), "empresa_id", F.col(KEYS[name][1]).alias("chave"),
+            F.col(person).alias("nome"),
+            (F.col(names[name]) if name in names else missing).cast(MONEY).alias("valor"),
+            (F.col("valor_pago") if "valor_pago" in table.columns else missing).cast(MONEY)
+            .alias("valor_pago"),
+            (F.col("status") if "status" in table.columns else missing).alias("status"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows

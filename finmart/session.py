@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Tenant ids in folder names stay text, as written.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 

@@ -103,7 +103,7 @@ def fetch_request(transport: Callable, request: dict, page_size: int, policy: Re
                 if 200 <= response.status < 300:
                     error = None
                     break
-                error = f"HTTP {response.status}: {(response.body or '')[:500]}"
+                error = f"HTTP {response.status}: {response.body or ''}"
                 if not _retryable(response.status):
                     break
             if attempt + 1 < policy.max_attempts:

@@ -6,9 +6,9 @@ item list found in the body's envelope. Everything downstream works from it:
 unwrapping items, extracting their external ids, fingerprints, validation and
 run-log counts.
 
-Outputs keyed by page position read each page's latest landing; the staging
-merge and the run log instead let their key-level aggregations absorb
-re-landed pages, which saves a shuffle of the page bodies.
+Every landing of a page counts; only rows equal in all columns count once. The
+staging merge and the run log let their key-level aggregations absorb repeated
+rows, which saves a shuffle of the page bodies.
 """
 
 from __future__ import annotations
@@ -33,20 +33,23 @@ def row_digest(df: DataFrame) -> Column:
 
 
 def landed_pages(pages: DataFrame) -> DataFrame:
-    """Page rows with ``row_digest``, ``json_valid``, ``failed`` and ``items``.
+    """Page rows with ``row_digest``, ``json_valid``, ``failed``, ``items`` and
+    ``written_items``, the same items with numbers as they are written.
 
     ``failed`` marks a row that fails its feed run: a request error, or a body
     that is not valid JSON. A NULL body without error is valid and empty."""
     body_text = F.col("body")
+    as_text = js.numbers_as_text(body_text)
     parsed = pages.select(*pages.columns, row_digest(pages).alias("row_digest"),
-                          js.parse(body_text).alias("__body"))
+                          js.parse(body_text).alias("__body"), js.parse(as_text).alias("__written"))
     json_valid = F.col("__body").isNotNull()
     invalid = body_text.isNotNull() & ~json_valid
     return parsed.select(
         *pages.columns, "row_digest",
         json_valid.alias("json_valid"),
         (F.col("error").isNotNull() | invalid).alias("failed"),
-        F.when(json_valid, js.item_list(body_text, F.col("__body"))).alias("items"))
+        F.when(json_valid, js.item_list(body_text, F.col("__body"))).alias("items"),
+        F.when(json_valid, js.item_list(body_text, F.col("__written"))).alias("written_items"))
 
 
 def item_id(v: Column) -> Column:
@@ -66,21 +69,17 @@ def unwrap(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     (from 0), the element as Variant ``__v`` and its canonical text ``item``.
     ``keep`` lists extra page columns to carry."""
     base = landed.filter(F.col("items").isNotNull())
-    exploded = base.select(*PAGE_KEY, *keep, F.posexplode("items").alias("posicao", "__v"))
+    exploded = base.select(*PAGE_KEY, *keep, F.posexplode(F.arrays_zip("items", "written_items"))
+                           .alias("posicao", "__item"))
     return exploded.select(*PAGE_KEY, *keep, F.col("posicao").cast("int").alias("posicao"),
-                           "__v", js.canonical(F.col("__v")).alias("item"))
-
-
-def latest_landing(landed: DataFrame) -> DataFrame:
-    """One row per page: identical re-landed rows collapse, and a page landed
-    again with other content is represented by its latest landing."""
-    w = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("recebido_em"), F.desc("row_digest"))
-    return landed.withColumn("__n", F.row_number().over(w)).filter("__n = 1").drop("__n")
+                           F.col("__item.items").alias("__v"),
+                           F.col("__item.written_items").alias("__written"), js.canonical(F.col("__item.items")).alias("item"))
 
 
 def page_items(pages: DataFrame) -> DataFrame:
-    """Unwrapped items of each page's latest landing, with its arrival time."""
-    return unwrap(latest_landing(landed_pages(pages)), keep=("recebido_em",))
+    """Unwrapped items of every landing, with its arrival time."""
+    landed = landed_pages(pages.dropDuplicates())
+    return unwrap(landed, keep=("recebido_em",))
 
 
 def unwrap_envelope(pages: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def unwrap_envelope(pages: DataFrame) -> DataFrame:
 
 def with_external_id(items: DataFrame) -> DataFrame:
     """Unwrapped items that are objects with an external id, plus ``id_externo``."""
-    return (items.withColumn("id_externo", item_id(F.col("__v")))
+    return (items.withColumn("id_externo", item_id(F.col("__written")))
             .filter(F.col("id_externo").isNotNull()))
 
 

@@ -33,22 +33,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_path(spark, table_path(root, name), name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer partitions than the cluster can
-    run at once (a few large row groups), before CPU-heavy per-row work such
-    as JSON parsing. Scans of many files already have enough partitions and
-    pass through unchanged."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """``read_table`` followed by ``spread``, for tables of JSON text."""
-    return spread(read_table(spark, root, name))
-
-
 def write_table(df: DataFrame, root: str, name: str,
                 partition_by: tuple[str, ...] | None = None) -> str:
     """Write table ``name`` under ``root`` (a new location; an existing one is

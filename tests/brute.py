@@ -71,7 +71,7 @@ def field_text(v):
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, Num):
-        return format(Decimal(v).normalize(), "f") if "e" not in v.lower() else v
+        return v
     if isinstance(v, str):
         return v
     return json.dumps(v)

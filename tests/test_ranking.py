@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from finmart.operators.ranking import global_position, top_per_tenant
-from finmart.plans.load_jobs import check_keys
 
 
 def test_global_position_matches_a_sort(spark):
@@ -30,12 +29,3 @@ def test_top_per_tenant_keeps_k_per_tenant(spark):
                  top_per_tenant(df, [F.desc("v")], 3).collect())
     assert got == sorted([("a", 9, 1), ("a", 8, 2), ("a", 7, 3), ("b", 9, 1), ("b", 8, 2),
                           ("b", 7, 3), ("c", 1, 1)])
-
-
-def test_check_keys_rejects_repeats_and_nulls(spark):
-    ok = spark.createDataFrame([("t", "a"), ("t", "b")], "empresa_id string, venda_id string")
-    check_keys(ok, "fato_venda")
-    for bad in ([("t", "a"), ("t", "a")], [("t", None)]):
-        with pytest.raises(ValueError):
-            check_keys(spark.createDataFrame(bad, "empresa_id string, venda_id string"),
-                       "fato_venda")

@@ -50,7 +50,7 @@ def repeated_pieces(lines: DataFrame, passage_words: int) -> DataFrame:
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                              passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """The documents without passages that an earlier document (by id) has.
+    """The documents without passages that stand earlier, by document id and line.
 
     All columns and rows are kept. Only whole lines are removed, in stretches of
     at least ``passage_words`` words; ``removed_lines`` counts them. Null texts
@@ -65,8 +65,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                     .dropDuplicates(["key"]), "dedup-lines")
     pieces = written(repeated_pieces(lines, passage_words), "dedup-pieces")
     by_doc = pieces.groupBy("key").agg(F.collect_list(F.struct("low", "high", "words")).alias("pieces"))
-    texts = (keyed.select("_key", text_column).dropDuplicates(["_key"]).join(by_doc, F.col("_key") == F.col("key"))
-             .select("key", _lines(F.col(text_column)).alias("lines"), F.explode("pieces").alias("piece")).select("key", "lines", "piece.*")
+    texts = (keyed.select("_key", text_column).dropDuplicates(["_key"]).join(by_doc.withColumnRenamed("key", "_key"), "_key")
+             .select(F.col("_key").alias("key"), _lines(F.col(text_column)).alias("lines"), F.explode("pieces").alias("piece")).select("key", "lines", "piece.*")
              .select("key", "low", "high", "words", F.array_join(F.slice("lines", F.col("low") + 1, F.col("high") - F.col("low") + 1), "\n").alias("bytes")))
     compared = written(texts, "dedup-texts")
     first = compared.groupBy("bytes").agg(F.min(F.struct("key", "low")).alias("first"))
@@ -75,9 +75,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     apart = (F.col("low") != F.lag("high", 1, -2).over(order) + 1).cast("int")
     stretches = (later.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(order)).groupBy("key", "stretch")
                  .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("words").alias("words")).where(F.col("words") >= passage_words))
-    removed = stretches.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("_removed"))
+    removed = stretches.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("low", "high")).alias("_removed"))
     kept = F.filter(_lines(F.col(text_column)), lambda line, i: ~F.exists("_removed", lambda r: i.between(r["low"], r["high"])))
     n_removed = F.aggregate("_removed", F.lit(0), lambda n, r: n + r["high"] - r["low"] + 1)
-    return (keyed.join(removed, F.col("_key") == F.col("key"), "left")
+    return (keyed.join(removed, "_key", "left")
             .select(*[F.when(F.col("_removed").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_column else F.col(c)
                       for c in docs.columns], F.coalesce(n_removed, F.lit(0)).alias("removed_lines")))

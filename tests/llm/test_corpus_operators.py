@@ -206,7 +206,7 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
     texts = [None, "", notice]
     for i in range(12):
         own = [line(12) for _ in range(6)]
-        texts.append("\n".join([*own[:3], *(passage if i % 2 else [long_line]), notice, *own[3:]]))
+        texts.append("\n".join([*own[:3], *(passage if i % 2 else [long_line]), *own[3:], notice]))
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
     assert (got[0], got[1], got[2]) == (None, "", notice)
     for i, text in list(enumerate(texts))[3:]:

@@ -26,6 +26,8 @@ MIN_WORDS = 50
 CORE_SHARE = 0.75
 STEPS = 5
 SMALL_GROUP = 200
+#: A group's rows are joined to its values in so many parts, so that no task gets a whole large group.
+PARTS = 64
 #: Chi-squared with five degrees of freedom: the median, and the value that one in 100,000 exceeds.
 CHI2_MEDIAN, CHI2_LIMIT = 4.351, 30.86
 #: Least standard deviation of each statistic below, so that a group of nearly equal texts rejects no near neighbour.
@@ -88,6 +90,11 @@ def _distance(centre: str, precision: str) -> Column:
     return sum((F.col(precision)[i * p + j] * off[i] * off[j] * (1 if i == j else 2) for i in range(p) for j in range(i, p)), F.lit(0.0))
 
 
+def _join_values(rows: DataFrame, values: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join one row of values per key to the rows, which carry their ``part``."""
+    return rows.join(values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [*keys, "part"], how)
+
+
 def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Centre, inverse covariance and log determinant of each group of rows."""
     names = list(FEATURES)
@@ -113,19 +120,22 @@ def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def core_estimates(rows: DataFrame, group: str) -> DataFrame:
-    """The minimum-covariance-determinant estimate of each group, and its scale."""
-    everything = rows.select(group, *FEATURES, F.explode(F.array(F.lit(0), F.lit(1))).alias("begin"))
+    """The minimum-covariance-determinant estimate of each group, and its scale.
+
+    ``rows`` have the group, the statistics and a ``part`` from 0 to ``PARTS`` - 1.
+    """
+    everything = rows.select(group, "part", *FEATURES, F.explode(F.array(F.lit(0), F.lit(1))).alias("begin"))
     middle = rows.groupBy(group).agg(F.percentile_approx("length", 0.5, 1000).alias("middle"))
-    near = rows.join(middle, group).where(F.abs(F.col("length") - F.col("middle")) <= 1)
-    near = near.select(group, *FEATURES, F.lit(1).alias("begin"))
+    near = _join_values(rows, middle, [group]).where(F.abs(F.col("length") - F.col("middle")) <= 1)
+    near = near.select(group, "part", *FEATURES, F.lit(1).alias("begin"))
     model = written(_estimates(everything.where("begin = 0").unionByName(near), [group, "begin"]), "quality-start")
     for _ in range(STEPS):
-        away = everything.join(model, [group, "begin"]).withColumn("away", _distance("centre", "precision"))
-        away = away.select(group, "begin", *FEATURES, "away")
+        away = _join_values(everything, model, [group, "begin"]).withColumn("away", _distance("centre", "precision"))
+        away = away.select(group, "begin", "part", *FEATURES, "away")
         core = away.groupBy(group, "begin").agg(F.percentile_approx("away", CORE_SHARE, 1000).alias("most"))
-        model = written(_estimates(away.join(core, [group, "begin"]).where("away <= most"), [group, "begin"]), "quality-step")
+        model = written(_estimates(_join_values(away, core, [group, "begin"]).where("away <= most"), [group, "begin"]), "quality-step")
     best = model.groupBy(group).agg(F.min_by(F.struct("centre", "precision"), F.struct("volume", "begin")).alias("best")).select(group, "best.*")
-    scale = (rows.join(best, group).groupBy(group)
+    scale = (_join_values(rows, best, [group]).groupBy(group)
              .agg((F.percentile_approx(_distance("centre", "precision"), 0.5, 1000) / CHI2_MEDIAN).alias("scale")))
     return best.join(scale, group)
 
@@ -147,15 +157,16 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
         "length": F.log(words), "word_length": F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words),
         "symbols": F.sqrt(F.col("n_symbols") / words), "repeated_lines": F.sqrt(F.col("n_dup_lines") / words),
-        "repeated_words": F.sqrt(F.col("n_repeat_words") / words)})
+        "repeated_words": F.sqrt(F.col("n_repeat_words") / words),
+        "part": F.pmod(F.xxhash64(id_column, "n_words"), F.lit(PARTS)).cast("int")})
     counted = written(counted, "quality-statistics")
     judged = counted.where(~F.col("base_failed"))
     sizes = judged.groupBy("lang", "source").count()
     group = F.when(F.col("count") >= SMALL_GROUP, F.concat_ws("\1", "lang", "source")).otherwise(F.col("lang"))
-    groups = sizes.select("lang", "source", group.alias("group"))
+    groups = written(sizes.select("lang", "source", group.alias("group")), "quality-groups")
     grouped = counted.join(groups, ["lang", "source"], "left")
     estimates = core_estimates(grouped.where(~F.col("base_failed")), "group")
     distance = F.when(~F.col("base_failed"), F.sqrt(_distance("centre", "precision") / F.greatest(F.col("scale"), F.lit(1.0))))
-    return (grouped.join(estimates, "group", "left").withColumn("distance", distance)
+    return (_join_values(grouped, estimates, ["group"], "left").withColumn("distance", distance)
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= math.sqrt(CHI2_LIMIT)))
             .select(id_column, *COUNTS, "base_failed", "distance", "kept"))

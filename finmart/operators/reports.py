@@ -280,6 +280,28 @@ def financial_kpis(installments: DataFrame, tenants: DataFrame, as_of) -> DataFr
     return out.withColumn("saldo_projetado", projected.cast(MONEY_SUM))
 
 
+def collection_kpis(installments: DataFrame, tenants: DataFrame, as_of, days: int = 360) -> DataFrame:
+    """Per tenant, from installments that are not cancelled: the overdue share
+    of receivables already due, in percent, and the average days to collect
+    (``pmr``) and to pay (``pmp``): open balance over what fell due in the last
+    ``days`` days, times ``days``. NULL where nothing fell due."""
+    today, due = _date(as_of), F.col("data_vencimento")
+    rows = installment_status(installments, as_of).filter("situacao_calculada <> 'CANCELADO'")
+    unpaid = F.col("situacao_calculada") != "LIQUIDADO"
+    recent = (due >= F.date_sub(today, days)) & (due < today)
+
+    def ratio(factor, tipo, open_rows, due_rows):
+        part = F.sum(F.when((F.col("tipo") == tipo) & open_rows, F.col("saldo_aberto"))).cast("double")
+        whole = F.sum(F.when((F.col("tipo") == tipo) & due_rows, F.col("valor_previsto"))).cast("double")
+        return F.lit(float(factor)) * F.coalesce(part, F.lit(0.0)) / F.nullif(whole, F.lit(0.0))
+
+    measures = rows.groupBy("empresa_id").agg(
+        ratio(100, RECEIVABLE, F.col("situacao_calculada") == "VENCIDO", due < today).alias("inadimplencia_pct"),
+        ratio(days, RECEIVABLE, unpaid, recent).alias("pmr"),
+        ratio(days, PAYABLE, unpaid, recent).alias("pmp"))
+    return tenants.select(F.col("id").alias("empresa_id")).join(measures, "empresa_id", "left")
+
+
 def _join_categories(rows: DataFrame, categories: DataFrame, how: str) -> DataFrame:
     """Join pre-aggregated fact rows to the category dimension on tenant and
     category id. The facts are summed per category id first, so rows without

@@ -10,7 +10,7 @@ where one tenant may hold a third of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.operators.mart import cross_ledger_keys
@@ -112,6 +112,11 @@ def without_tenants(table: DataFrame, deleted: DataFrame, column: str = "empresa
     return table.join(ids, column, "left_anti")
 
 
+def hidden_key(spark: SparkSession, key: bytes) -> Column:
+    """``key`` as a column whose value shows in no query plan or event log."""
+    return spark.createDataFrame([(key,)], "key binary").scalar()
+
+
 def protect(value: Column, key: Column) -> Column:
     """AES-GCM ciphertext of ``value``; NULL for NULL or empty input."""
     v = value.cast("binary")

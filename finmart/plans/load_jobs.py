@@ -9,6 +9,8 @@ return a DataFrame read back from what was written.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,9 @@ from finmart.session import apply_defaults, run_dir
 from finmart.sources import pages as P
 from finmart.sources.tables import mark_committed, read_table, write_table
 
-
+SECRET_COLUMNS = ("ca_client_secret_enc", "ca_refresh_token_enc", "ca_access_token_enc")
+# Spark blanks out settings with "secret" in their name in its logs.
+COLUMN_KEY_CONF = "spark.finmart.column_secret"
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     apply_defaults(spark)
@@ -276,25 +280,46 @@ def apply_tenant_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def protect_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Re-encrypt the tenant secret columns with the caller's key
-    (``spark.finmart.column_key``, 16/24/32 bytes; a random key for this run
-    when unset) and check the round trip."""
-    key_text = spark.conf.get("spark.finmart.column_key", None)
-    key = F.lit(key_text.encode() if key_text else os.urandom(32))
-    cols = ("ca_client_secret_enc", "ca_refresh_token_enc", "ca_access_token_enc")
-    tenants = _read(spark, root, "empresas").select("id", *cols)
-    sealed = TB.protect_columns(tenants, cols, key)
-    opened = TB.unprotect_columns(sealed.select("id", *cols), cols, key)
-    checks = opened.select("id", *[F.col(c).alias(f"{c}__plain") for c in cols])
-    joined = sealed.join(checks, "id").join(tenants.select(
-        "id", *[F.col(c).alias(f"{c}__orig") for c in cols]), "id")
-    ok = [F.coalesce(F.col(f"{c}__plain") == F.when(F.length(F.col(f"{c}__orig")) > 0,
-                                                      F.col(f"{c}__orig")),
-                     F.col(f"{c}__plain").isNull()
-                     & (F.col(f"{c}__orig").isNull() | (F.length(F.col(f"{c}__orig")) == 0)))
-          for c in cols]
-    return joined.select("id", *cols, F.array(*ok).alias("__ok")).select(
-        "id", *cols, F.forall("__ok", lambda x: x).alias("ida_e_volta_ok"))
+    """Encrypt the tenant secret columns with the caller's key
+    (``spark.finmart.column_secret``, 16/24/32 bytes) and check the round trip.
+    When no key is set, a new one is made and left in that setting."""
+    if not spark.conf.get(COLUMN_KEY_CONF, None):
+        spark.conf.set(COLUMN_KEY_CONF, os.urandom(16).hex())
+    key = TB.hidden_key(spark, spark.conf.get(COLUMN_KEY_CONF).encode())
+    tenants = _read(spark, root, "empresas")
+    sealed = tenants.select("id", *[F.struct(F.col(c).alias("plain"), TB.protect(F.col(c), key).alias("sealed")).alias(c)
+                                    for c in SECRET_COLUMNS])
+    same = [TB.unprotect(F.col(c)["sealed"], key).eqNullSafe(
+        F.when(F.length(F.col(c)["plain"]) > 0, F.col(c)["plain"])) for c in SECRET_COLUMNS]
+    return sealed.select("id", *[F.col(c)["sealed"].alias(c) for c in SECRET_COLUMNS],
+                         reduce(and_, same).alias("ida_e_volta_ok"))
+
+
+def rotate_secret_key(tenants: DataFrame, old: bytes, new: bytes) -> DataFrame:
+    """Write the tenants with every secret encrypted under the ``new`` key; per
+    tenant and secret column, the digest of what the new key opens and whether
+    the old key still opens the stored value (both NULL without a secret).
+
+    Values that the old key cannot open stay as they are; the run folder's
+    ``segredos_nao_abertos`` lists their tenants and columns."""
+    spark = tenants.sparkSession
+    apply_defaults(spark)
+    before, after = TB.hidden_key(spark, old), TB.hidden_key(spark, new)
+    run = run_dir(spark, "rotate_secret_key")
+    stored = _written(spark, run, "empresas", tenants.withColumns({
+        c: F.coalesce(TB.protect(TB.unprotect(F.col(c), before), after), F.col(c)) for c in SECRET_COLUMNS}))
+
+    def secrets(df: DataFrame) -> DataFrame:
+        return df.select("id", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("coluna"), F.when(F.length(c) > 0, F.col(c)).alias("valor"))
+            for c in SECRET_COLUMNS])).alias("s")).select("id", "s.*")
+
+    unopened = secrets(tenants).where(F.col("valor").isNotNull() & TB.unprotect(F.col("valor"), before).isNull())
+    write_table(unopened.select("id", "coluna"), run, "segredos_nao_abertos")
+    mark_committed(spark, run)
+    return secrets(stored).select(
+        "id", "coluna", F.sha2(TB.unprotect(F.col("valor"), after), 256).alias("impressao"),
+        F.when(F.col("valor").isNotNull(), TB.unprotect(F.col("valor"), before).isNotNull()).alias("abre_com_antiga"))
 
 
 def feed_requests(spark: SparkSession, root: str) -> DataFrame:

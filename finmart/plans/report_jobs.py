@@ -78,6 +78,12 @@ def financial_kpis(spark: SparkSession, root: str) -> DataFrame:
                             params.as_of(spark))
 
 
+def collection_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Delinquency rate and average collection and payment periods per tenant."""
+    return R.collection_kpis(_facts(spark, root), read_table(spark, root, "empresas"),
+                             params.as_of(spark))
+
+
 def monthly_income_statement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly income statement by category type and name."""
     return R.monthly_income_statement(_facts(spark, root),

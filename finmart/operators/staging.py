@@ -131,6 +131,65 @@ def staging_change_counts(upserted: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("qtd")))
 
 
+def stage_children(staging: DataFrame, children: DataFrame, now) -> DataFrame:
+    """Staging with the fetched child installments (empresa_id, id_externo,
+    payload) as feed ``parcelas``. A staged row is replaced, and stamped
+    ``now``, only when its payload differs as a JSON value."""
+    digest = js.digest(js.parse(F.col("payload")))
+    arrived = children.select(
+        "empresa_id", F.lit(LEGACY_CHILD_ENDPOINT).alias("endpoint"), "id_externo", "payload",
+        digest.alias("hash_payload"), F.lit(now).cast("timestamp").alias("sincronizado_em"))
+    is_child = F.col("endpoint") == LEGACY_CHILD_ENDPOINT
+    staged = staging.select(*STAGING_COLUMNS).filter(is_child)
+    same = staged.select(*STAGING_KEY, digest.alias("hash_payload"))
+    changed = arrived.join(same, [*STAGING_KEY, "hash_payload"], "left_anti") \
+        .select(*STAGING_COLUMNS)
+    return (staging.select(*STAGING_COLUMNS).filter(~is_child)
+            .unionByName(staged.join(changed, list(STAGING_KEY), "left_anti"))
+            .unionByName(changed))
+
+
+def run_summary(staging: DataFrame, pages: DataFrame, landed: DataFrame | None = None
+                ) -> DataFrame:
+    """Run-log rows with what each feed run did to the staged keys of its feed.
+
+    Runs apply in ``batch_id`` order on top of ``staging``. ``inseridos``,
+    ``atualizados`` and ``inalterados`` count the keys a run brought, by whether
+    they were staged before and with an equal JSON value; ``retidos`` are the
+    staged keys that it did not bring. A failed run brings nothing. Of a page
+    landed twice, the later landing counts."""
+    landed = landed if landed is not None else landed_pages(pages)
+    log = sync_log(pages, landed)
+    feed = ["empresa_id", "endpoint"]
+    place = F.struct("request_no", "page", "recebido_em", "posicao")
+    brought = (run_items(pages, landed=landed).withColumn("digest", js.digest(F.col("__v")))
+               .groupBy(*STAGING_KEY, "batch_id").agg(F.max_by("digest", place).alias("digest")))
+    # Staged rows come before every run: their batch_id is NULL.
+    staged = staging.join(pages.select(*feed).distinct(), feed, "left_semi").select(
+        *STAGING_KEY, F.lit(None).cast("bigint").alias("batch_id"),
+        js.digest(js.parse(F.col("payload"))).alias("digest"))
+    by_key = Window.partitionBy(*STAGING_KEY).orderBy("batch_id")
+    is_new = F.lag(F.lit(True)).over(by_key).isNull()
+    versions = staged.unionByName(brought).select(
+        *feed, "batch_id", is_new.alias("is_new"),
+        F.lag("digest").over(by_key).eqNullSafe(F.col("digest")).alias("is_same"))
+    counts = versions.groupBy(*feed, "batch_id").agg(
+        F.count_if("is_new").alias("inseridos"),
+        F.count_if(~F.col("is_new") & ~F.col("is_same")).alias("atualizados"),
+        F.count_if(~F.col("is_new") & F.col("is_same")).alias("inalterados"))
+    initial = counts.filter(F.col("batch_id").isNull()).select(
+        *feed, F.col("inseridos").alias("__initial"))
+    earlier = Window.partitionBy(*feed).orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    runs = (log.join(counts, list(RUN_KEY), "left").join(initial, feed, "left")
+            .fillna(0, ["inseridos", "atualizados", "inalterados", "__initial"]))
+    before = F.col("__initial") + F.coalesce(F.sum("inseridos").over(earlier), F.lit(0))
+    return runs.select(
+        *RUN_KEY, "iniciado_em", "finalizado_em", "status", "registros",
+        F.col("mensagem_erro").alias("erro"), "inseridos", "atualizados", "inalterados",
+        (before - F.col("atualizados") - F.col("inalterados")).alias("retidos"))
+
+
 def scan_staging(staging: DataFrame, endpoints=("contas_pagar", "contas_receber"),
                  tenants=None) -> DataFrame:
     """Staged rows of the given feeds (exact match) and tenants (all if None;
@@ -178,4 +237,4 @@ def sync_log(pages: DataFrame, landed: DataFrame | None = None) -> DataFrame:
 
 
 __all__ = ["upsert_staging", "latest_per_key", "run_items", "staging_change_counts",
-           "scan_staging", "sync_log", "failed_runs", "run_id", "item_id", "STAGING_COLUMNS"]
+           "stage_children", "run_summary", "scan_staging", "sync_log", "failed_runs", "run_id", "item_id", "STAGING_COLUMNS"]

@@ -27,7 +27,8 @@ from finmart.plans.concurrency import run_all
 from finmart.schemas import MART_TABLES, TABLES
 from finmart.session import apply_defaults, run_dir
 from finmart.sources import pages as P
-from finmart.sources.tables import mark_committed, read_table, write_table
+from finmart.sources.tables import (mark_committed, read_path, read_table, table_path,
+                                    write_table)
 
 SECRET_COLUMNS = ("ca_client_secret_enc", "ca_refresh_token_enc", "ca_access_token_enc")
 # Spark blanks out settings with "secret" in their name in its logs.
@@ -125,6 +126,25 @@ def sync_log(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _all_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The landed pages of every run, those of the next day included."""
+    return _read(spark, root, "paginas").unionByName(
+        read_path(spark, table_path(root, "paginas_seguintes"), "paginas"))
+
+
+def sync_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each run-log row with how many staging keys its run inserted, updated,
+    left unchanged or retained, for the sync history panel."""
+    pages = _all_pages(spark, root)
+    landed = P.landed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    run = run_dir(spark, "sync_run_summary")
+    out = _written(spark, run, "resumo_execucoes",
+                   S.run_summary(_read(spark, root, "raw_eventos"), pages, landed))
+    landed.unpersist()
+    mark_committed(spark, run)
+    return out
+
+
 def landing_validation(spark: SparkSession, root: str) -> DataFrame:
     """Problems found per landed page; writes clean and quarantined pages apart."""
     pages = _read(spark, root, "paginas")
@@ -384,13 +404,31 @@ def fan_out_installments(spark: SparkSession, root: str) -> DataFrame:
     children = fan_out(_read(spark, root, "paginas"))
     run = run_dir(spark, "fan_out_installments")
     out = _written(spark, run, "parcelas", children)
-    staged_rows = out.select(
-        "empresa_id", F.lit("parcelas").alias("endpoint"), "id_externo", "payload",
-        F.sha2(F.to_json(F.try_parse_json("payload")), 256).alias("hash_payload"),
-        F.lit(params.now(spark)).cast("timestamp").alias("sincronizado_em"))
-    staging = _read(spark, root, "raw_eventos")
-    keys = ["empresa_id", "endpoint", "id_externo"]
-    merged = staging.join(staged_rows.select(*keys), keys, "left_anti").unionByName(staged_rows)
+    merged = S.stage_children(_read(spark, root, "raw_eventos"), out, params.now(spark))
     write_table(merged, run, "raw_eventos")
     mark_committed(spark, run)
     return out
+
+
+def installment_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests the installments of every staged payable and receivable, and
+    shows what came back for each. Answered installments are staged as feed
+    ``parcelas`` and the feed is logged per tenant."""
+    from finmart.sources import child_pages as C
+    from finmart.sources.requests import installment_requests as expand
+    staging = _read(spark, root, "raw_eventos")
+    run = run_dir(spark, "installment_requests")
+    requests = _written(spark, run, "pedidos_parcelas", expand(staging))
+    answers = _written(spark, run, "respostas_parcelas",
+                       C.answers_to(requests, _all_pages(spark, root)))
+    children = C.fan_out_installments(answers.drop("evento_tipo", "evento_id"))
+    write_table(S.stage_children(staging, children, params.now(spark)), run, "raw_eventos")
+    key = [F.col("empresa_id"), F.col("batch_id"), F.lit(P.LEGACY_CHILD_ENDPOINT)]
+    log = C.child_log(answers).select(
+        S.run_id(*key).alias("run_id"), "empresa_id", key[2].alias("endpoint"), "iniciado_em",
+        "finalizado_em", F.lit("success").alias("status"), "registros",
+        F.lit(None).cast("string").alias("mensagem_erro"))
+    write_table(_read(spark, root, "sync_control").unionByName(log), run, "sync_control")
+    out = _written(spark, run, "resultado_pedidos", C.request_results(requests, answers))
+    mark_committed(spark, run)
+    return out

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions import json as js
-from finmart.sources.pages import (LEGACY_CHILD_ENDPOINT, PAGE_KEY, landed_pages, unwrap,
-                                   with_external_id)
+from finmart.sources.pages import (LEGACY_CHILD_ENDPOINT, PAGE_KEY, items_with_id_count,
+                                   landed_pages, unwrap, with_external_id)
+
+PARENT_KEY = ("empresa_id", "evento_tipo", "evento_id")
 
 
 def _as_variant(value):
@@ -49,4 +51,43 @@ def fan_out_installments(pages: DataFrame) -> DataFrame:
             .select("empresa_id", "id_externo", "m.evento_id", "m.evento_tipo", "m.payload"))
 
 
-__all__ = ["fan_out_installments", "PAGE_KEY"]
+def answers_to(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """The child-installment pages that answer one of ``requests``: those whose
+    parameters name its tenant's parent. Adds ``evento_tipo`` and ``evento_id``."""
+    params = js.parse(js.numbers_as_text(F.col("parametros")))
+    named = pages.filter(F.col("endpoint") == LEGACY_CHILD_ENDPOINT).select(
+        "*", *[js.text(params, f"$.{c}").alias(c) for c in PARENT_KEY[1:]])
+    return named.join(requests.select(*PARENT_KEY), list(PARENT_KEY), "left_semi")
+
+
+def _counted(answers: DataFrame) -> DataFrame:
+    """Answers with ``valid`` and ``n_ids``, the items with an external id."""
+    return landed_pages(answers).select(
+        *PARENT_KEY, "batch_id", "request_no", "recebido_em",
+        (F.col("error").isNull() & F.col("json_valid")).alias("valid"),
+        items_with_id_count(F.col("items")).cast("bigint").alias("n_ids"))
+
+
+def request_results(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """What came back for each request: ``status`` is ``success`` when any answer
+    is valid, ``error`` when all failed, NULL without one; ``registros`` counts
+    the latest valid answer's items with an external id."""
+    latest = F.max(F.when(F.col("valid"), F.struct("batch_id", "request_no", "recebido_em",
+                                                   "n_ids")))
+    results = _counted(answers).groupBy(*PARENT_KEY).agg(latest.alias("latest")).select(
+        *PARENT_KEY, F.when(F.col("latest").isNull(), "error").otherwise("success").alias("status"),
+        F.coalesce("latest.n_ids", F.lit(0)).cast("bigint").alias("registros"))
+    return (requests.select(*PARENT_KEY).join(results, list(PARENT_KEY), "left")
+            .select(*PARENT_KEY, "status", "registros"))
+
+
+def child_log(answers: DataFrame) -> DataFrame:
+    """Per tenant and run, the child feed's start, end and number of items. One
+    parent's failure is skipped, so it does not fail the feed."""
+    return (_counted(answers).groupBy("empresa_id", "batch_id").agg(
+        F.min("recebido_em").alias("iniciado_em"), F.max("recebido_em").alias("finalizado_em"),
+        F.coalesce(F.sum(F.when(F.col("valid"), F.col("n_ids"))), F.lit(0)).cast("int")
+        .alias("registros")))
+
+
+__all__ = ["fan_out_installments", "answers_to", "request_results", "child_log", "PAGE_KEY"]

@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finmart.sources.pages import LEGACY_CHILD_ENDPOINT
+
 WINDOW_DAYS_BACK = 1095
 WINDOW_DAYS_AHEAD = 730
 FEEDS = ("categorias", "centros_custo", "contas_financeiras", "contas_pagar",
          "contas_receber", "vendas")
 
+PARENT_FEEDS = ("contas_pagar", "contas_receber")
+REQUEST_GROUPS = 1024
+
 
 def _map(pairs: dict[str, Column]) -> Column:
     if not pairs:
@@ -60,3 +65,22 @@ def feed_requests(tenants: DataFrame, as_of, overrides: dict[str, dict[str, str]
                               _map(merged).alias("parametros")))
     return (tenants.select("empresa_id", F.explode(F.array(*specs)).alias("r"))
             .select("empresa_id", "r.request_no", "r.endpoint", "r.parametros"))
+
+
+def installment_requests(staging: DataFrame) -> DataFrame:
+    """One request per staged payable and receivable for its installments:
+    empresa_id, request_no, endpoint, parametros (map), evento_tipo, evento_id.
+
+    ``request_no`` is unique within a tenant. It is counted in groups of
+    parents, so that a large tenant's requests are numbered by many tasks."""
+    parents = (staging.filter(F.col("endpoint").isin(*PARENT_FEEDS))
+               .select("empresa_id", F.col("endpoint").alias("evento_tipo"),
+                       F.col("id_externo").alias("evento_id")).distinct()
+               .withColumn("__group", F.pmod(F.xxhash64("evento_tipo", "evento_id"),
+                                             F.lit(REQUEST_GROUPS)).cast("int")))
+    in_group = Window.partitionBy("empresa_id", "__group").orderBy("evento_tipo", "evento_id")
+    number = (F.row_number().over(in_group) - 1) * REQUEST_GROUPS + F.col("__group") + 1
+    return parents.select(
+        "empresa_id", number.alias("request_no"), F.lit(LEGACY_CHILD_ENDPOINT).alias("endpoint"),
+        _map({"evento_id": F.col("evento_id"), "evento_tipo": F.col("evento_tipo")})
+        .alias("parametros"), "evento_tipo", "evento_id")

@@ -1,7 +1,7 @@
 """Web archives: write pages as WARC records in sharded files, and read them.
 
 Files come out the same on every run: records are dealt to shards by ranges of
-their id, sorted, and written in order, each as a gzip member of its own; a new
+their id that hold equally many bytes, sorted, and written in order, each as a gzip member of its own; a new
 file begins once the last one has reached its size. Tasks write under temporary
 names and rename what is complete, and only files that the manifest lists count,
 so a task that ran twice or an executor that was lost leaves no trace.
@@ -17,16 +17,17 @@ from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.storage import written
 
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 16 << 20
-ID_RANGES = 1 << 16
 DATE = "1970-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -100,6 +101,23 @@ class _Writer:
         return {"file": self.name, "records": self.records, "bytes": self.size}
 
 
+def shard_starts(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first page of each shard when pages, by id, fill one after the other.
+
+    ``sizes`` has a row (page, size) per record. Bytes are summed within ranges
+    of ids and the ranges' totals put before them, so however ids are spread, no
+    task sums them all, and the places of the ranges do not change the result.
+    """
+    ranges = written(sizes.repartitionByRange("page").withColumn("part", F.spark_partition_id()), "archive-order")
+    totals = ranges.groupBy("part").agg(F.sum("size").alias("total"))  # one row per task
+    before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
+    upto = F.sum("size").over(Window.partitionBy("part").orderBy("page"))
+    filled = ranges.withColumn("upto", upto).join(F.broadcast(before), "part")
+    shard = F.floor((F.col("before") + F.col("upto")) / shard_bytes)
+    starts = filled.groupBy(shard.alias("shard")).agg(F.min("page").alias("page"))
+    return np.unique(starts.select("page").toArrow()["page"].to_numpy())  # one row per shard
+
+
 def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
                   shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write every page to ``folder`` and return the manifest: file, records, bytes.
@@ -113,19 +131,16 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     pages = pages.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"), html.alias("html"))
     thin = written(pages.select("page", F.octet_length("html").alias("size"), F.sha1("html").alias("sha1")), "archive-plan")
-    low, high = thin.agg(F.min("page"), F.max("page")).first()
-    width = ((high or 0) - (low or 0)) // ID_RANGES + 1
-    span = F.floor((F.col("page") - F.lit(low or 0)) / F.lit(width)).cast("int")
-    shards, total = [], 0
-    for r in thin.groupBy(span.alias("span")).agg(F.sum("size").alias("size")).orderBy("span").collect():  # at most ID_RANGES + 1 rows
-        shards.append((r["span"], total // shard_bytes))
-        total += r["size"]
-    shard_of = F.broadcast(pages.sparkSession.createDataFrame(shards, "span int, shard int"))
+    starts = shard_starts(thin.select("page", "size"), shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard_of(page: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, page.to_numpy(), "right") - 1)
+
     first = thin.groupBy("sha1").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = thin.join(first, "sha1").where("page > first").select("page", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "first")
     rows = (revisits.distinct().unionByName(pages.withColumn("first", F.lit(None).cast("long")))
-            .withColumn("span", span).join(shard_of, "span").select("shard", "page", "first", "url", "html"))
-    n_shards = total // shard_bytes + 1
+            .select(shard_of("page").alias("shard"), "page", "first", "url", "html"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, revisit, done = None, (None, None), []
@@ -142,7 +157,7 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
         done.append(writer and writer.close())
         yield pa.RecordBatch.from_pylist([d for d in done if d], pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
 
-    manifest = (rows.repartition(int(n_shards), "shard").sortWithinPartitions("shard", "page", F.col("first").desc_nulls_last(), "url", "html")
+    manifest = (rows.repartitionById(max(1, len(starts)), "shard").sortWithinPartitions("shard", "page", F.col("first").desc_nulls_last(), "url", "html")
                 .mapInArrow(write, "file string, records long, bytes long"))
     manifest.write.json(f"{folder}/manifest")
     return read_manifest(pages.sparkSession, folder)

@@ -190,6 +190,18 @@ def test_archives_read_back_as_written(spark):
     assert sorted(as_rows(warc.write_archive(frame.repartition(5), again, file_bytes=300), *key)) == sorted(as_rows(manifest, *key))
 
 
+def test_archive_shards_are_even_however_ids_are_spread(spark):
+    ids = [*range(100), 10**15, 10**15 + 1, 10**15 + 1]
+    frame = spark.createDataFrame([(i, None, "x" * 100) for i in ids], "page_id long, url string, html string")
+    manifest = warc.write_archive(frame, shared_folder(spark, "archive-test"), shard_bytes=1000)
+    records = {r.file: r.records for r in manifest.collect()}
+    assert sum(records.values()) == len(ids) and len(records) == 11 and max(records.values()) <= 11
+    sizes = frame.selectExpr("page_id as page", "length(html) as size")
+    assert list(warc.shard_starts(sizes.repartition(7), 1000)) == list(warc.shard_starts(sizes.coalesce(1), 1000))
+    empty = warc.write_archive(frame.limit(0), shared_folder(spark, "archive-test"))
+    assert empty.count() == 0
+
+
 def test_page_text_is_the_article_or_what_the_neighbour_lacks(spark):
     article = '<html><head><title>t</title><script>a="</p>"</script></head><body><nav>m</nav><div class="ad">buy</div><article><h1>T &amp; U</h1><p>One\n two<br>three<p>Four<div class="comments"><p>hi</p></div></article><footer>f</footer></body>'
     plain = "<body><div>Site name</div><p>{}</p><div>All rights</div></body>"

@@ -1,59 +1,60 @@
 """Remove passages that repeat across documents, by content-defined line chunks.
 
-A rolling hash runs over each document's line hashes, two lines at a time, and
-the corpus says how often each of its values occurs. Chunks end where the value
-occurs once, or far less often than beside it: there a passage meets its
-surroundings. That place depends on the lines around it alone, so inserted or
-lost lines elsewhere do not shift it. Long stretches are also cut where the hash
-itself is divisible. A line of passage length is a chunk of its own. Chunks that
-repeat are compared byte by byte, and all but the first occurrence is removed.
+A chunk begins at every line and ends once it has a passage's words, and one ends
+at every line and begins likewise. Where a chunk lies depends on its own lines
+alone, so whatever stands around a passage, and wherever copies of it were edited,
+each repeated stretch of passage length is made up of chunks that repeat. Chunks
+with equal hashes are compared by SHA-256 of their text, and the lines of all but
+the first occurrence are removed. Lines without a word are no part of a chunk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finmart.llm.storage import written
 
 #: Repeated stretches of fewer words are left, since short formulas repeat in clean texts.
 PASSAGE_WORDS = 50
-CUT_ONE_IN = 16
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def repeated_pieces(lines: DataFrame, passage_words: int) -> DataFrame:
-    """Chunks that may repeat: (key, low, high, words), lines ``low`` to ``high``.
+def repeated_chunks(lines: DataFrame, passage_words: int) -> DataFrame:
+    """Chunks that may repeat: (key, low, high), lines ``low`` to ``high``.
 
     ``lines`` has a row per document, ``key`` and ``lines``, an array of structs
     of each line's hash ``h`` and number of words ``w``.
     """
-    each = lines.select("key", F.size("lines").alias("n_lines"), F.posexplode(F.transform("lines", lambda line, i: F.struct(
-        line["h"].alias("h"), line["w"].alias("w"),
-        F.xxhash64(line["h"], F.get("lines", i + 1)["h"]).alias("pair")))).alias("at", "line")).select("key", "n_lines", "at", "line.*")
-    pairs = each.where("at + 1 < n_lines").groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
-    alone = F.col("w") >= passage_words
-    order = Window.partitionBy("key").orderBy("at")
-    before, after, n = F.lag("n", 1, 1).over(order), F.lead("n", 1, 1).over(order), F.col("n")
-    ends = alone | F.lead(alone, 1, True).over(order) | (n == 1) | (2 * n < F.greatest(before, after)) | (F.pmod("pair", F.lit(CUT_ONE_IN)) == 0)
-    counted = each.join(pairs, "pair", "left").withColumn("n", F.when(F.col("at") + 1 < F.col("n_lines"), F.coalesce("n", F.lit(1))).otherwise(1))
-    chunks = (counted.withColumn("ends", ends.cast("int"))
-              .withColumn("chunk", F.sum("ends").over(order) - F.col("ends"))
-              .groupBy("key", "chunk").agg(F.min("at").alias("low"), F.max("at").alias("high"), F.sum("w").alias("words"),
-                                           F.xxhash64(F.array_sort(F.collect_list(F.struct("at", "h")))["h"]).alias("hash")))
+    by_key = Window.partitionBy("key")
+    each = lines.select("key", F.posexplode("lines").alias("at", "line")).select("key", "at", "line.*").where("w > 0")
+    each = each.withColumn("upto", F.sum("w").over(by_key.orderBy("at"))).withColumn("before", F.col("upto") - F.col("w"))
+
+    def chunk(over: WindowSpec, besides: Column) -> Column:
+        words = F.sum("w").over(over)
+        return F.when(words - besides >= passage_words, F.struct(
+            F.min("at").over(over).alias("low"), F.max("at").over(over).alias("high"), F.xxhash64(F.collect_list("h").over(over)).alias("hash")))
+
+    from_here = chunk(by_key.orderBy("before").rangeBetween(0, passage_words - 1), F.lit(0))
+    # Without its last line, such a chunk is still long enough; others also begin at a line as above.
+    up_to_here = chunk(by_key.orderBy("upto").rangeBetween(1 - passage_words, 0), F.col("w"))
+    chunks = (each.select("key", from_here.alias("from_here"), up_to_here.alias("up_to_here"))
+              .select("key", F.explode(F.array("from_here", "up_to_here")).alias("chunk")).where("chunk is not null").select("key", "chunk.*"))
+    chunks = written(chunks, "dedup-chunks")
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    return chunks.where("words > 0").join(repeated, "hash", "left_semi").select("key", "low", "high", "words")
+    return chunks.join(repeated, "hash", "left_semi").select("key", "low", "high")
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                              passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """The documents without passages that stand earlier, by document id and line.
 
-    All columns and rows are kept. Only whole lines are removed, in stretches of
-    at least ``passage_words`` words; ``removed_lines`` counts them. Null texts
+    All columns and rows are kept. A line is removed if it lies in a stretch of
+    at least ``passage_words`` words whose lines all stand in the same order
+    before it; ``removed_lines`` counts them. Null texts
     stay null, empty ones empty. Repeated rows are treated as one document, so
     each keeps what the first of them keeps.
     """
@@ -61,20 +62,22 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     keyed = docs.withColumn("_key", key)
     hashes = F.transform(_lines(F.col(text_column)), lambda line: F.struct(
         F.xxhash64(line).alias("h"), F.regexp_count(line, F.lit(r"\S+")).alias("w")))
-    lines = written(keyed.where(F.col(text_column).isNotNull()).select(F.col("_key").alias("key"), hashes.alias("lines"))
-                    .dropDuplicates(["key"]), "dedup-lines")
-    pieces = written(repeated_pieces(lines, passage_words), "dedup-pieces")
-    by_doc = pieces.groupBy("key").agg(F.collect_list(F.struct("low", "high", "words")).alias("pieces"))
-    texts = (keyed.select("_key", text_column).dropDuplicates(["_key"]).join(by_doc.withColumnRenamed("key", "_key"), "_key")
-             .select(F.col("_key").alias("key"), _lines(F.col(text_column)).alias("lines"), F.explode("pieces").alias("piece")).select("key", "lines", "piece.*")
-             .select("key", "low", "high", "words", F.array_join(F.slice("lines", F.col("low") + 1, F.col("high") - F.col("low") + 1), "\n").alias("bytes")))
-    compared = written(texts, "dedup-texts")
-    first = compared.groupBy("bytes").agg(F.min(F.struct("key", "low")).alias("first"))
-    later = compared.join(first, "bytes").where(F.struct("key", "low") != F.col("first")).select("key", "low", "high", "words")
-    order = Window.partitionBy("key").orderBy("low")
-    apart = (F.col("low") != F.lag("high", 1, -2).over(order) + 1).cast("int")
+    lines = keyed.where(F.col(text_column).isNotNull()).select(F.col("_key").alias("key"), hashes.alias("lines")).dropDuplicates(["key"])
+    by_doc = repeated_chunks(lines, passage_words).groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("low", "high")).alias("chunks"))
+    with_word = F.transform(_lines(F.col(text_column)), lambda line: F.when(line.rlike(r"\S"), line))
+    # The text is split once, outside the inner function.
+    digests = F.transform(F.array(F.struct(with_word.alias("lines"), "chunks")), lambda doc: F.transform(doc["chunks"], lambda c: F.struct(
+        c["low"].alias("low"), c["high"].alias("high"),
+        F.unhex(F.sha2(F.array_join(F.slice(doc["lines"], c["low"] + 1, c["high"] - c["low"] + 1), "\n"), 256)).alias("digest"))))[0]
+    compared = written(keyed.select("_key", text_column).dropDuplicates(["_key"]).join(by_doc, "_key")
+                       .select(F.col("_key").alias("key"), F.explode(digests).alias("chunk")).select("key", "chunk.*"), "dedup-digests")
+    first = compared.groupBy("digest").agg(F.min(F.struct("key", "low", "high")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = compared.join(first, "digest").where((F.col("key") != F.col("first.key")) | (F.col("low") > F.col("first.high"))).select("key", "low", "high")
+    order = Window.partitionBy("key").orderBy("low", "high")
+    reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = (F.col("low") > F.coalesce(reached, F.lit(-2)) + 1).cast("int")
     stretches = (later.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(order)).groupBy("key", "stretch")
-                 .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("words").alias("words")).where(F.col("words") >= passage_words))
+                 .agg(F.min("low").alias("low"), F.max("high").alias("high")))
     removed = stretches.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("low", "high")).alias("_removed"))
     kept = F.filter(_lines(F.col(text_column)), lambda line, i: ~F.exists("_removed", lambda r: i.between(r["low"], r["high"])))
     n_removed = F.aggregate("_removed", F.lit(0), lambda n, r: n + r["high"] - r["low"] + 1)

@@ -228,6 +228,34 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
         assert not set(gone) & set(got[i].split("\n"))
 
 
+def test_every_repeated_stretch_goes_whatever_stands_beside_it(spark):
+    rng = random.Random(12)
+    line = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    passage, notice, copied = [line(n) for n in (20, 25, 15)], "All rights reserved.", [line(10) for _ in range(20)]
+    texts = [[line(12), *passage, line(12)], [line(12), *passage, notice, line(12)], [line(12), *passage, notice, "", line(12)]]
+    for at in (6, 9, 13, 2, 8, 15, 11):  # near copies, each with another line changed
+        texts.append([*copied[:at], line(10), *copied[at + 1:]])
+    texts += [[line(60), "short end"] * 2, ["one line again and again"] * 30]
+    for _ in range(20):
+        start = rng.randrange(18)
+        texts.append([x for x in copied[start:] + [""] + passage[rng.randrange(3):] + copied[:start] if rng.random() < 0.9])
+    worded = [[(at, x) for at, x in enumerate(t) if x] for t in texts]
+    seen, gone = {}, [set() for _ in texts]
+    for i, own in enumerate(worded):
+        for low in range(len(own)):
+            for high in range(low, len(own)):
+                run = tuple(x for _, x in own[low:high + 1])
+                if sum(len(x.split()) for x in run) >= 50:
+                    doc, end = seen.setdefault(run, (i, high))
+                    if doc != i or low > end:
+                        gone[i] |= set(range(own[low][0], own[high][0] + 1))
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(documents(spark, ["\n".join(t) for t in texts])).collect()}
+    for i, text in enumerate(texts):
+        assert got[i].text == "\n".join(x for at, x in enumerate(text) if at not in gone[i]), i
+        assert got[i].removed_lines == len(gone[i])
+    assert not set(passage) & set(got[1].text.split("\n") + got[2].text.split("\n"))
+
+
 def test_toxicity_learns_and_scores_held_out_texts(spark):
     rng = random.Random(9)
     texts, labels = [], []

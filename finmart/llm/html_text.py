@@ -1,16 +1,19 @@
 """The main text of web pages, by differencing pages that are near by URL.
 
-Pages are sorted by host and path. Each is aligned, line by line, with its
-neighbour on the same host by their longest common subsequence, and lines that
-both have are the site's, not the page's. Marked-up articles are kept whole:
-articles on one site may quote each other, and a line that they share is text.
+Pages are sorted by host and path. Each is aligned, line by line, with the nearest
+page on the same host that is no copy of it, by their longest common subsequence,
+and lines that both have are the site's, not the page's. Marked-up articles are
+kept whole: articles on one site may quote each other, and a line that they share
+is text.
 Elements that are no text wherever they stand are left out beforehand.
 """
 
 from __future__ import annotations
 
 import html
+import pickle
 import re
+import tempfile
 from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -100,20 +103,29 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
-    """A page's own lines: its article's, or else those its neighbour lacks."""
-    shared = common_lines([x.text for x in lines], [x.text for x in neighbour or ()])
-    own = [x for i, x in enumerate(lines) if x.in_article or i not in shared]
-    if any(x.in_article for x in own):
-        own = [x for x in own if x.in_article]
+def site_lines(lines: list[Line], other: list[Line] | None) -> set[int] | None:
+    """Which lines a page shares with another; None if they are over half of its text.
+
+    The other page is then a copy, which cannot tell the page's text from the site's.
+    """
+    if other is None:
+        return None
+    shared = common_lines([x.text for x in lines], [x.text for x in other])
+    return shared if 2 * sum(len(lines[i].text) for i in shared) <= sum(len(x.text) for x in lines) else None
+
+
+def main_text(lines: list[Line], shared: set[int] | None) -> str:
+    """A page's own lines: its article's, or else those that are not shared."""
+    own = [x for x in lines if x.in_article] or [x for i, x in enumerate(lines) if i not in (shared or ())]
     return "\n".join(x.text for x in own)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """The id, URL and main text of every page; a null or empty page has none.
 
-    A page without a neighbour on its host is compared with none. Pages without a
-    URL count as one host. Every row gives one row, repeated rows too.
+    A page of whose host its task has only copies is compared with none, and keeps
+    all lines. Pages without a URL count as one host. Every row gives one row,
+    repeated rows too.
     """
     parts = F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^(?:[a-zA-Z]+://)?([^/?#]*)([^?#]*)", 0)
     host = F.lower(F.regexp_extract(parts, r"^(?:[a-zA-Z]+://)?([^/]*)", 1))
@@ -122,30 +134,51 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     schema = f"`{id_column}` {kinds[id_column]}, `{url_column}` string, text string"
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = waiting = None  # (host, lines), and a page that has no neighbour before it
-        kind = None
+        site = before = other = last = None  # ``other`` is a page before ``before`` that is no copy of it
+        kind, n_waiting = None, 0
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*rows)) or [(), (), ()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (kind, pa.string(), pa.string()))],
                                               names=[id_column, url_column, "text"])
 
-        for batch in batches:
-            kind, rows = batch.schema.field(0).type, []
-            for key, url, page, place in zip(*batch.columns[:4]):
-                now = (place.as_py(), page_lines(page.as_py() or ""))
-                same_host = before is not None and before[0] == now[0]
-                if waiting:
-                    rows.append((*waiting, main_text(before[1], now[1] if same_host else None)))
-                    waiting = None
-                if same_host:
-                    rows.append((key.as_py(), url.as_py(), main_text(now[1], before[1])))
-                else:
-                    waiting = (key.as_py(), url.as_py())
-                before = now
-            yield batch_of(rows)
-        if waiting:
-            yield batch_of([(*waiting, main_text(before[1], None))])
+        def compared(page: list[Line] | None) -> Iterator[pa.RecordBatch]:
+            """The waiting pages' rows."""
+            waiting.seek(0)
+            for first in range(0, n_waiting, 100):
+                pages = [pickle.load(waiting) for _ in range(min(100, n_waiting - first))]
+                yield batch_of([(key, url, main_text(lines, site_lines(lines, page))) for key, url, lines in pages])
+            waiting.seek(0)
+            waiting.truncate()
+
+        # Pages that had only copies before them; there may be more than memory holds.
+        with tempfile.SpooledTemporaryFile(16 << 20) as waiting:
+            for batch in batches:
+                kind, rows = batch.schema.field(0).type, []
+                for key, url, page, place in zip(*batch.columns[:4]):
+                    key, url, place, lines = key.as_py(), url.as_py(), place.as_py(), page_lines(page.as_py() or "")
+                    if place != site:
+                        if n_waiting:
+                            yield from compared(None)
+                        site, before, other, n_waiting = place, None, None, 0
+                    elif n_waiting and site_lines(last, lines) is not None:
+                        yield from compared(lines)
+                        n_waiting = 0
+                    if not lines or any(x.in_article for x in lines):
+                        other = other if lines == before else before
+                        rows.append((key, url, main_text(lines, None)))
+                    elif (shared := site_lines(lines, before)) is not None:
+                        other = before
+                        rows.append((key, url, main_text(lines, shared)))
+                    elif (shared := site_lines(lines, other)) is not None:
+                        rows.append((key, url, main_text(lines, shared)))
+                    else:
+                        pickle.dump((key, url, lines), waiting)
+                        last, n_waiting = lines, n_waiting + 1
+                    before = lines
+                yield batch_of(rows)
+            if n_waiting:
+                yield from compared(None)
 
     return (pages.select(id_column, F.col(url_column).cast("string"), html_column, host.alias("_host"), path.alias("_path"))
             .repartitionByRange("_host", "_path", id_column).sortWithinPartitions("_host", "_path", id_column)

@@ -211,6 +211,17 @@ def test_page_text_is_the_article_or_what_the_neighbour_lacks(spark):
     assert got[5] == "" and "second" in got[4].split("\n")
 
 
+def test_copied_pages_keep_their_text(spark):
+    menu = "<div>Site name</div><div>All rights</div>"
+    story, edited = (f"<p>A long story that begins here.<p>It goes on {x} for a while.<p>And it ends well." for x in ("quietly", "loudly"))
+    pages = [(1, "http://a/x?from=1", story), (2, "http://a/x?from=2", story), (3, "http://b/1", menu + story), (4, "http://b/2", menu + edited),
+             (5, "http://b/3", menu + "<p>Something else altogether is told on this page."), (6, "http://b/4", menu + story), (7, "http://b/5", menu + story)]
+    got = dict(as_rows(html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)), "page_id", "text"))
+    text = "A long story that begins here.\nIt goes on quietly for a while.\nAnd it ends well."
+    assert got[1] == got[2] == got[3] == got[6] == got[7] == text
+    assert got[4] == text.replace("quietly", "loudly") and got[5] == "Something else altogether is told on this page."
+
+
 def test_repeated_passages_stay_in_the_first_document_only(spark):
     rng = random.Random(6)
     line = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))

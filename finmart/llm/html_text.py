@@ -28,6 +28,15 @@ SKIPPED = frozenset("head script style noscript template svg math iframe object
 RAW = frozenset("script style noscript template textarea iframe title".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Start tags that end an open paragraph.
+AFTER_P = (BLOCKS | frozenset("aside dialog footer form menu nav".split())) - {"caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
+ROW_GROUPS = frozenset(("tbody", "tfoot", "thead"))
+#: Elements whose end tag may be left out, with the start tags that then end them.
+ENDED_BY = {"p": AFTER_P, "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
+            "td": ROW_GROUPS | {"td", "th", "tr"}, "th": ROW_GROUPS | {"td", "th", "tr"}, "tr": ROW_GROUPS | {"tr"},
+            **dict.fromkeys(ROW_GROUPS, ROW_GROUPS), "head": AFTER_P}
+#: Elements in which such start tags belong to something else.
+OWN_SCOPE = frozenset("button dl menu object ol table template ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Words in a class, id or role that mark an element as something else than text.
 NOT_TEXT = re.compile(r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])", re.I)
@@ -44,7 +53,8 @@ def page_lines(page: str) -> list[Line]:
     """The blocks of a page's visible text in order, white space made single."""
     lines: list[Line] = []
     parts: list[str] = []
-    skipped, depth, articles, at = "", 0, 0, 0
+    inside: list[str] = []  # open elements, of which the one at ``skipped`` is left out
+    skipped, articles, at = -1, 0, 0
 
     def end_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
@@ -52,24 +62,36 @@ def page_lines(page: str) -> list[Line]:
         parts.clear()
 
     while token := TOKEN.search(page, at):
-        if not skipped:
+        if skipped < 0:
             parts.append(page[at:token.start()])
         at = token.end()
         closing, name, attributes = token[1], (token[2] or "").lower(), token[3] or ""
         if not name:
             continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else (0 if name in ("p", "li") else 1)
-            if depth == 0:
-                skipped = ""
+        if closing and name in inside:
+            place = len(inside) - 1 - inside[::-1].index(name)
+            if place >= skipped or name in BLOCKS or name in SKIPPED:
+                del inside[place:]
+            if place == skipped:
+                skipped = -1
+                continue
+        elif not closing and skipped >= 0 and name in ENDED_BY.get(inside[skipped], ()) and not OWN_SCOPE.intersection(inside[skipped + 1:]):
+            del inside[skipped:]
+        elif not closing and inside and name in ENDED_BY.get(inside[-1], ()):
+            inside.pop()
+        if len(inside) <= skipped:
+            skipped = -1
+        if not closing and name not in VOID:
+            inside.append(name)
+        if skipped >= 0:
+            pass
         elif not closing and name not in VOID and (
                 name in SKIPPED or name == "header" and not articles or name not in ("html", "body", "article", "main")
                 and any(NOT_TEXT.search(m[1]) for m in NAMES.finditer(attributes))
                 or name == "article" and articles and any(NOT_TEXT.search(m[1]) for m in NAMES.finditer(attributes))):
             if name in BLOCKS or name in SKIPPED:
                 end_block()
-            skipped, depth = name, 1
+            skipped = len(inside) - 1
         elif name == "br":
             parts.append(" ")
         elif name in BLOCKS:
@@ -78,7 +100,7 @@ def page_lines(page: str) -> list[Line]:
                 articles = max(0, articles - 1) if closing else articles + 1
         if name in RAW and not closing and (end := re.compile(f"</{re.escape(name)}", re.I).search(page, at)):
             at = end.start()
-    if not skipped:
+    if skipped < 0:
         parts.append(page[at:])
     end_block()
     return lines

@@ -222,6 +222,16 @@ def test_copied_pages_keep_their_text(spark):
     assert got[4] == text.replace("quietly", "loudly") and got[5] == "Something else altogether is told on this page."
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div><p class="notice">n<p>One<p>Two</div>', "One Two"), ('<div><p class="notice">n <b>b</div>One', "One"),
+    ('<ul><li class="share">s<ul><li>t</ul>u<li>One</ul>Two', "One Two"), ('<ul><li class="share">s</ul>One', "One"),
+    ('<table><tr><td class="ad">a<td>One<tr><td>Two</table>', "One Two"), ("<head><title>t</title><body>One", "One"),
+    ('<p>One<div class="ad">a<div>b</div><p>c</p></div>Two', "One Two"), ('<p>One <span class="ad">a<span>b</span>c</span> Two', "One Two"),
+])
+def test_left_out_elements_end_where_their_end_tag_may_be_omitted(page, text):
+    assert " ".join(x.text for x in html_text.page_lines(page)) == text
+
+
 def test_repeated_passages_stay_in_the_first_document_only(spark):
     rng = random.Random(6)
     line = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))

@@ -25,13 +25,14 @@ SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 MIN_WORDS = 50
 CORE_SHARE = 0.75
 STEPS = 5
-SMALL_GROUP = 200
-#: A group's rows are joined to its values in so many parts, so that no task gets a whole large group.
-PARTS = 64
+#: A group's rows are joined to its values in up to so many parts, of about so many rows at least, so that no task gets a whole large group.
+PARTS, PART_ROWS = 64, 200
 #: Chi-squared with five degrees of freedom: the median, and the value that one in 100,000 exceeds.
 CHI2_MEDIAN, CHI2_LIMIT = 4.351, 30.86
 #: Least standard deviation of each statistic below, so that a group of nearly equal texts rejects no near neighbour.
 FEATURES = {"length": 0.3, "word_length": 0.05, "symbols": 0.1, "repeated_lines": 0.1, "repeated_words": 0.1}
+#: The least variances are widened by this number over that of a group's texts, as few texts show little of its spread.
+FEW_TEXTS = 25
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -91,27 +92,28 @@ def _distance(centre: str, precision: str) -> Column:
 
 
 def _join_values(rows: DataFrame, values: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join one row of values per key to the rows, which carry their ``part``."""
-    return rows.join(values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [*keys, "part"], how)
+    """Join one row of values per key to the rows, which carry their ``part`` of ``parts``."""
+    return rows.join(values.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), [*keys, "part"], how)
 
 
 def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Centre, inverse covariance and log determinant of each group of rows."""
     names = list(FEATURES)
     pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    moments = rows.groupBy(*keys).agg(F.array(*[F.avg(n) for n in names]).alias("centre"),
+    moments = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*[F.avg(n) for n in names]).alias("centre"),
                                       F.array(*[F.covar_pop(names[i], names[j]) for i, j in pairs]).alias("covariance"))
     least = np.diag([s * s for s in FEATURES.values()])
 
     def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             inverse, volume = [], []
-            for values in frame.pop("covariance"):
+            for values, n in zip(frame.pop("covariance"), frame.pop("n")):
                 full = np.zeros((len(names), len(names)))
                 for (i, j), v in zip(pairs, values):
                     full[i, j] = full[j, i] = v
-                inverse.append(np.linalg.inv(full + least).ravel())
-                volume.append(np.linalg.slogdet(full + least)[1])
+                full += least * (1 + FEW_TEXTS / n)
+                inverse.append(np.linalg.inv(full).ravel())
+                volume.append(np.linalg.slogdet(full)[1])
             yield frame.assign(precision=inverse, volume=volume)
 
     kinds = dict(rows.dtypes)
@@ -119,23 +121,24 @@ def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     return moments.mapInPandas(invert, schema)
 
 
-def core_estimates(rows: DataFrame, group: str) -> DataFrame:
+def core_estimates(rows: DataFrame, group: list[str]) -> DataFrame:
     """The minimum-covariance-determinant estimate of each group, and its scale.
 
-    ``rows`` have the group, the statistics and a ``part`` from 0 to ``PARTS`` - 1.
+    ``rows`` have the columns of ``group``, with the number of its ``parts`` among
+    them, the statistics and a ``part`` below that number.
     """
-    everything = rows.select(group, "part", *FEATURES, F.explode(F.array(F.lit(0), F.lit(1))).alias("begin"))
-    middle = rows.groupBy(group).agg(F.percentile_approx("length", 0.5, 1000).alias("middle"))
-    near = _join_values(rows, middle, [group]).where(F.abs(F.col("length") - F.col("middle")) <= 1)
-    near = near.select(group, "part", *FEATURES, F.lit(1).alias("begin"))
-    model = written(_estimates(everything.where("begin = 0").unionByName(near), [group, "begin"]), "quality-start")
+    everything = rows.select(*group, "part", *FEATURES, F.explode(F.array(F.lit(0), F.lit(1))).alias("begin"))
+    middle = rows.groupBy(*group).agg(F.percentile_approx("length", 0.5, 1000).alias("middle"))
+    near = _join_values(rows, middle, group).where(F.abs(F.col("length") - F.col("middle")) <= 1)
+    near = near.select(*group, "part", *FEATURES, F.lit(1).alias("begin"))
+    model = written(_estimates(everything.where("begin = 0").unionByName(near), [*group, "begin"]), "quality-start")
     for _ in range(STEPS):
-        away = _join_values(everything, model, [group, "begin"]).withColumn("away", _distance("centre", "precision"))
-        away = away.select(group, "begin", "part", *FEATURES, "away")
-        core = away.groupBy(group, "begin").agg(F.percentile_approx("away", CORE_SHARE, 1000).alias("most"))
-        model = written(_estimates(_join_values(away, core, [group, "begin"]).where("away <= most"), [group, "begin"]), "quality-step")
-    best = model.groupBy(group).agg(F.min_by(F.struct("centre", "precision"), F.struct("volume", "begin")).alias("best")).select(group, "best.*")
-    scale = (_join_values(rows, best, [group]).groupBy(group)
+        away = _join_values(everything, model, [*group, "begin"]).withColumn("away", _distance("centre", "precision"))
+        away = away.select(*group, "begin", "part", *FEATURES, "away")
+        core = away.groupBy(*group, "begin").agg(F.percentile_approx("away", CORE_SHARE, 1000).alias("most"))
+        model = written(_estimates(_join_values(away, core, [*group, "begin"]).where("away <= most"), [*group, "begin"]), "quality-step")
+    best = model.groupBy(*group).agg(F.min_by(F.struct("centre", "precision"), F.struct("volume", "begin")).alias("best")).select(*group, "best.*")
+    scale = (_join_values(rows, best, group).groupBy(*group)
              .agg((F.percentile_approx(_distance("centre", "precision"), 0.5, 1000) / CHI2_MEDIAN).alias("scale")))
     return best.join(scale, group)
 
@@ -146,9 +149,9 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Texts of under 50 words, or with over half of their words in repeated
     three-word windows, fail the base rules; they do not enter the estimates and
-    have no distance. A source with few texts in a language is judged with the
-    language's other small sources. Null is a language or source of its own;
-    every input row gives one row, repeated rows too.
+    have no distance. Every source in a language is judged by its own texts alone,
+    however few. Null is a language or source of its own; every input row gives
+    one row, repeated rows too.
     """
     lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in (lang_column, source_column))
     counted = text_statistics(docs.select(F.col(id_column), lang.alias("lang"), source.alias("source"), F.col(text_column).alias("text")))
@@ -157,16 +160,14 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
         "length": F.log(words), "word_length": F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words),
         "symbols": F.sqrt(F.col("n_symbols") / words), "repeated_lines": F.sqrt(F.col("n_dup_lines") / words),
-        "repeated_words": F.sqrt(F.col("n_repeat_words") / words),
-        "part": F.pmod(F.xxhash64(id_column, "n_words"), F.lit(PARTS)).cast("int")})
+        "repeated_words": F.sqrt(F.col("n_repeat_words") / words)})
     counted = written(counted, "quality-statistics")
-    judged = counted.where(~F.col("base_failed"))
-    sizes = judged.groupBy("lang", "source").count()
-    group = F.when(F.col("count") >= SMALL_GROUP, F.concat_ws("\1", "lang", "source")).otherwise(F.col("lang"))
-    groups = written(sizes.select("lang", "source", group.alias("group")), "quality-groups")
-    grouped = counted.join(groups, ["lang", "source"], "left")
-    estimates = core_estimates(grouped.where(~F.col("base_failed")), "group")
+    parts = F.least(F.lit(PARTS), F.ceil(F.count("*") / PART_ROWS)).cast("int")
+    group = ["lang", "source", "parts"]
+    groups = written(counted.groupBy("lang", "source").agg(parts.alias("parts")), "quality-groups")
+    grouped = counted.join(groups, ["lang", "source"]).withColumn("part", F.pmod(F.xxhash64(id_column, "n_words"), F.col("parts")).cast("int"))
+    estimates = core_estimates(grouped.where(~F.col("base_failed")), group)
     distance = F.when(~F.col("base_failed"), F.sqrt(_distance("centre", "precision") / F.greatest(F.col("scale"), F.lit(1.0))))
-    return (_join_values(grouped, estimates, ["group"], "left").withColumn("distance", distance)
+    return (_join_values(grouped, estimates, group, "left").withColumn("distance", distance)
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= math.sqrt(CHI2_LIMIT)))
             .select(id_column, *COUNTS, "base_failed", "distance", "kept"))

@@ -128,6 +128,17 @@ def test_quality_counts_match_and_outliers_go(spark, odd_texts):
     assert sum(got[first + i].kept for i in range(150)) >= 145
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    rng = random.Random(7)
+    text = lambda end="": " ".join(rng.choice(WORDS[:10]) + rng.choice("abcdef") + end for _ in range(rng.randint(80, 200)))
+    texts = [(text(), f"s{i % 6}") for i in range(180)] + [(text("###&&&"), "marked") for _ in range(12)]
+    texts += [(text("###&&&"), "s1"), *((text(), f"tiny{i // 3}") for i in range(30))]
+    rows = [(i, t, "en", source) for i, (t, source) in enumerate(texts)]
+    got = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(got[i] for i in range(180, 192)) and not got[192]
+    assert sum(got[i] for i in range(180)) >= 175 and all(got[i] for i in range(193, 223))
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_similar_groups_match_all_pairs(spark, odd_texts, words, percent):
     rng = random.Random(8)

@@ -138,22 +138,24 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
         return pd.Series(np.searchsorted(starts, page.to_numpy(), "right") - 1)
 
     first = thin.groupBy("sha1").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = thin.join(first, "sha1").where("page > first").select("page", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "first")
+    revisits = thin.join(first, "sha1").where("page > first").select("page", F.lit(None).cast("string").alias("url"), F.col("sha1").alias("html"), "first")
     rows = (revisits.distinct().unionByName(pages.withColumn("first", F.lit(None).cast("long")))
             .select(shard_of("page").alias("shard"), "page", "first", "url", "html"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, revisit, done = None, (None, None), []
+        writer, revisits, done = None, {}, []  # revisits by page and digest
         for batch in batches:
             for shard, page, first, url, html in zip(*(c for c in batch.columns)):
                 shard, page, first = shard.as_py(), page.as_py(), first.as_py()
-                if first is not None:  # goes before the page it is about
-                    revisit = (page, first)
+                if first is not None:  # goes before the page it is about, with the payload's digest
+                    revisits = {k: v for k, v in revisits.items() if k[0] == page} | {(page, html.as_py()): first}
                     continue
+                payload = html.as_py().encode()
+                refers_to = revisits.get((page, hashlib.sha1(payload).hexdigest())) if revisits else None
                 if writer is None or writer.shard != shard:
                     done.append(writer and writer.close())
                     writer = _Writer(folder, shard, file_bytes)
-                done.append(writer.add(record(page, url.as_py(), html.as_py().encode(), revisit[1] if revisit[0] == page else None)))
+                done.append(writer.add(record(page, url.as_py(), payload, refers_to)))
         done.append(writer and writer.close())
         yield pa.RecordBatch.from_pylist([d for d in done if d], pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
 

@@ -201,6 +201,14 @@ def test_archives_read_back_as_written(spark):
     assert sorted(as_rows(warc.write_archive(frame.repartition(5), again, file_bytes=300), *key)) == sorted(as_rows(manifest, *key))
 
 
+def test_a_repeated_id_keeps_each_of_its_payloads(spark):
+    pages = [(1, "http://a", "same"), (2, "http://b", "same"), (2, "http://c", "other")]
+    folder = shared_folder(spark, "archive-test")
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    got = {(r.page_id, r.url): (r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archive(spark, folder).collect()}
+    assert got == {(1, "http://a"): (None, b"same"), (2, "http://b"): (1, None), (2, "http://c"): (None, b"other")}
+
+
 def test_archive_shards_are_even_however_ids_are_spread(spark):
     ids = [*range(100), 10**15, 10**15 + 1, 10**15 + 1]
     frame = spark.createDataFrame([(i, None, "x" * 100) for i in ids], "page_id long, url string, html string")

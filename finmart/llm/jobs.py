@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.llm import (
-    decontamination, html_text, line_dedup, packing, quality, set_join, sharding, tokens, toxicity, warc)
+    decontamination, filter_audit, html_text, id_files, line_dedup, packing, quality, set_join, sharding, token_alignment,
+    tokens, toxicity, warc)
 from finmart.llm.storage import shared_folder
 
 
@@ -80,3 +81,20 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return set_join.similar_groups(table(spark, root, "documents"), words=3, percent=90)
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids written to packed files in the shared folder, as read back from there."""
+    folder = shared_folder(spark, "token-ids")
+    id_files.write_ids(table(spark, root, "documents"), folder)
+    return id_files.read_ids(spark, folder, ids=False)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the links between their tokens are."""
+    return token_alignment.link_strength(table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes at each step of every order, per language."""
+    return filter_audit.filter_interactions(table(spark, root, "documents"), table(spark, root, "labels"))

@@ -17,6 +17,7 @@ import functools
 import hashlib
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -109,23 +110,32 @@ def tokenizer_pair(folder: str, first: str, second: str) -> Pair:
     return Pair(folder, first, second)
 
 
-def covering(left: pd.DataFrame, right: pd.DataFrame, strict: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """For each left token's start, the right token of its document that covers it."""
-    found = pd.merge_asof(left[["doc", "start"]], right.assign(place=np.arange(len(right)))[["doc", "start", "place"]],
-                          on="start", by="doc", allow_exact_matches=not strict)["place"].to_numpy(np.float64)
-    has = np.flatnonzero(~np.isnan(found))
-    return has, found[has].astype(np.int64)
+class Tokens(NamedTuple):
+    """Tokens by ascending start: each one's text, and the first and last byte that it covers, in all texts together."""
 
+    doc: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+
+def covering(left: Tokens, right: Tokens, strict: bool = False) -> np.ndarray:
+    """For each left token's start, the place of the right token of its document that
+    covers it; -1 if none begins there or before."""
+    starts = pd.DataFrame({"doc": left.doc, "start": left.start}, copy=False)
+    places = pd.DataFrame({"doc": right.doc, "start": right.start, "place": np.arange(len(right.doc), dtype=np.float64)}, copy=False)
+    found = pd.merge_asof(starts, places, on="start", by="doc", allow_exact_matches=not strict)["place"]
+    return np.nan_to_num(found.to_numpy(), nan=-1).astype(np.int64)
+
+
+def overlaps(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Places of all tokens of ``a`` and ``b`` whose byte ranges have a byte in common.
 
-    Both have columns doc, start and end, by ascending start, and cover the same bytes.
+    Both sides cover the same bytes.
     """
-    in_a, in_b = covering(a, b)
-    more_b, more_a = covering(b, a, strict=True)  # equal starts are found already
-    more = b["start"].to_numpy()[more_b] < a["end"].to_numpy()[more_a]
-    return np.concatenate([in_a, more_a[more]]), np.concatenate([in_b, more_b[more]])
+    in_b = covering(a, b)
+    in_a = covering(b, a, strict=True)  # equal starts are found already
+    more = np.flatnonzero((in_a >= 0) & (b.start < a.end[in_a])) if len(a.doc) else np.empty(0, np.int64)
+    return np.concatenate([np.arange(len(in_b)), in_a[more]]), np.concatenate([in_b, more])
 
 
 class Aligned:
@@ -140,16 +150,16 @@ class Aligned:
         own = [[x if ok else NONE for x, ok in zip(ids, same)] for ids in own]
         self.n = [np.array([len(x) for x in ids], np.int64) for ids in own]
         self.ids = [np.concatenate([NONE, *ids]).astype(np.int64) for ids in own]
-        frames = []
+        sides = []
         for side, own, n in zip(pair.sides, self.ids, self.n):
             end = np.cumsum(side.length[own])
-            frames.append(pd.DataFrame({"doc": np.repeat(np.arange(len(texts)), n), "start": end - side.length[own], "end": end}))
-        at_a, at_b = overlaps(*frames)
-        together = frames[0]["end"].to_numpy()[at_a] == frames[1]["end"].to_numpy()[at_b]
+            sides.append(Tokens(np.repeat(np.arange(len(texts)), n), end - side.length[own], end))
+        at_a, at_b = overlaps(*sides)
+        together = sides[0].end[at_a] == sides[1].end[at_b]
         order = np.argsort(at_a[together], kind="stable")
         #: Places of linked tokens, in text order.
         self.linked = at_a[together][order], at_b[together][order]
-        self.doc = frames[0]["doc"].to_numpy()[self.linked[0]]
+        self.doc = sides[0].doc[self.linked[0]]
 
     def groups(self, pair: Pair) -> list[bytes]:
         """Each text's groups as ``a1,a2|b1;a3|b2``."""

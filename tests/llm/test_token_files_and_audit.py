@@ -20,7 +20,7 @@ from finmart.llm.storage import shared_folder
 from finmart.llm.text_hashes import blocks
 from tests.llm.test_corpus_operators import WORDS, documents, prose
 
-PARTS = ["a", "Bc", " ", "  ", "\n", "1", "23", "é", "'s", "'", "<|endoftext|>", "ß ", "。", "#", "\t  ", "x" * 9, "\x1c", "́", " ", "▁", "\0", "😀"]
+PARTS = ["a", "Bc", " ", "  ", "\n", "1", "23", "é", "'s", "'", "<|endoftext|>", "ß ", "。", "#", "\t  ", "x" * 9, "\x1c", "́", " ", "▁", "\0", "😀", "İ", "Éa", "ÿ,", "Zz.", "<|ENDOFTEXT|>", "Σ", "ŋ", "!", "ª"]
 
 
 @pytest.fixture(scope="module")
@@ -106,8 +106,6 @@ def test_aligned_tokens_match_a_search_by_offset(spark, texts):
 
 
 def test_overlaps_are_those_of_all_pairs():
-    import pandas as pd
-
     rng = random.Random(4)
     sides = []
     for _ in range(2):
@@ -115,11 +113,10 @@ def test_overlaps_are_those_of_all_pairs():
         for doc in range(20):
             cuts = sorted({doc * 30, doc * 30 + 30, *(doc * 30 + rng.randint(1, 29) for _ in range(8))})
             rows += [(doc, low, high) for low, high in zip(cuts, cuts[1:])]
-        sides.append(pd.DataFrame(rows, columns=["doc", "start", "end"]))
-    found = list(zip(*token_alignment.overlaps(*sides)))
-    spans = [list(side.itertuples(index=False)) for side in sides]
+        sides.append(rows)
+    found = list(zip(*token_alignment.overlaps(*(token_alignment.Tokens(*map(np.array, zip(*rows))) for rows in sides))))
     assert len(found) == len(set(found)) and set(found) == {
-        (i, j) for i, a in enumerate(spans[0]) for j, b in enumerate(spans[1]) if a.start < b.end and b.start < a.end}
+        (i, j) for i, (_, low, high) in enumerate(sides[0]) for j, (_, start, end) in enumerate(sides[1]) if low < end and start < high}
 
 
 def test_words_with_equal_hashes_are_told_apart():

@@ -13,9 +13,11 @@ that ran twice or an executor that was lost leaves no trace.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +34,9 @@ COUNTS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 BITS = tuple(60 // n for n in COUNTS)
 BLOCK = 1024
 #: Ids are packed in parts of this many, and a file ends at the first document past so many.
-PART_IDS, FILE_IDS = 1 << 20, 1 << 25
+PART_IDS, FILE_IDS = 1 << 18, 1 << 25
+#: Texts are encoded in parts of about this size.
+PART_BYTES = 1 << 21
 MAGIC = b"ids60\0\0\1"
 END_OF_TEXT = 2
 VOCABULARY = "word_bpe_49k"
@@ -45,12 +49,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     full = np.zeros(n_blocks * BLOCK, np.uint64)
     full[:len(ids)] = ids
     table[:, :BLOCK] = full.reshape(n_blocks, BLOCK)
-    length = np.frexp(table.astype(np.float64))[1]
-    selector = np.zeros((n_blocks, BLOCK), np.uint8)
+    widest = np.frexp(table.astype(np.float64))[1].astype(np.uint8)  # of the window of ``size`` ids from each place
+    selector, size = np.zeros((n_blocks, BLOCK), np.uint8), 1
     for s, (count, bits) in enumerate(zip(COUNTS, BITS)):
-        too_wide = np.zeros((n_blocks, table.shape[1] + 1), np.int16)
-        np.cumsum(length > bits, axis=1, out=too_wide[:, 1:])
-        selector[too_wide[:, count:count + BLOCK] == too_wide[:, :BLOCK]] = s
+        if count > size:  # two windows that overlap make a longer one
+            widest, size = np.maximum(widest[:, :widest.shape[1] - count + size], widest[:, count - size:]), count
+        np.putmask(selector, widest[:, :BLOCK] <= bits, s)
 
     # Every block goes from word to word at the same time.
     count_of, block = np.array(COUNTS), np.arange(n_blocks)
@@ -69,11 +73,11 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     block, at, chosen = (np.concatenate(x) for x in zip(*steps))
     order = np.argsort(block, kind="stable")
     block, at, chosen = block[order], at[order], chosen[order]
-    words = chosen.astype(np.uint64) << np.uint64(60)
+    words, place, flat = chosen.astype(np.uint64) << np.uint64(60), block * table.shape[1] + at, table.ravel()
     for s, (count, bits) in enumerate(zip(COUNTS, BITS)):
         own = np.flatnonzero(chosen == s)
         for k in range(count):
-            words[own] |= table[block[own], at[own] + k] << np.uint64(k * bits)
+            words[own] |= flat[place[own] + k] << np.uint64(k * bits)
     return words, np.searchsorted(block, np.arange(n_blocks))
 
 
@@ -91,35 +95,76 @@ def unpack(words: np.ndarray, starts: np.ndarray, n_ids: int) -> np.ndarray:
     return table[:, :BLOCK].ravel()[:n_ids]
 
 
+#: Byte-level vocabularies write bytes as letters: printable ones as themselves, the others from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = dict(zip([b for b in range(256) if b not in PRINTABLE], range(0x100, 0x200)))
+
+
 class WordEncoder:
-    """Ids of a vocabulary whose tokens never reach over white space.
+    """Ids of a byte-level vocabulary that ignores case and drops white space.
 
-    Each word is encoded once by the library and remembered, which is several
-    times faster than whole texts and gives the same ids.
+    No token reaches over white space, so each word is encoded once by the library
+    and remembered. Words of plain letters need no splitting or normalizing but
+    lower case, and go to the library's model directly. The ids are those of the
+    whole texts, several times faster.
     """
 
-    REMEMBERED = 1 << 19
+    REMEMBERED = 1 << 18
+    #: Punctuation after a word is a token of its own, so it may stand apart.
+    LAST_MARKS = r"(\pL)([.,;:!?]+)(\s|$)"
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        self._library, self._known = Tokenizer.from_file(path), {}
+        self._library = Tokenizer.from_file(path)
+        self._model = self._library.model
+        self._forget()
+
+    def _forget(self) -> None:
+        #: The number of each known word, and by number where its ids end in ``_ids``.
+        self._known, self._ends, self._ids = {}, array("q", [0]), array("I")
+
+    def _learn(self, words: list[str]) -> None:
+        known, ends, ids, others = self._known, self._ends, self._ids, []
+        for word in words:
+            low = word.lower()
+            if low.isalpha() and (low.isascii() or max(low) < "\u0250"):  # letters without marks of their own
+                letters = low if low.isascii() else low.encode().decode("latin-1").translate(BYTE_LETTERS)
+                known[word] = len(known)
+                ids.extend([t.id for t in self._model.tokenize(letters)])
+                ends.append(len(ids))
+            else:
+                others.append(word)
+        for i in range(0, len(others), 1000):  # what the library returns takes much memory
+            some = others[i:i + 1000]
+            for word, found in zip(some, self._library.encode_batch(some, add_special_tokens=False)):
+                known[word] = len(known)
+                ids.extend(found.ids)
+                ends.append(len(ids))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins, with the end of the last."""
-        pieces = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, self.LAST_MARKS, r"\1 \2\3"))
         words = pieces.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
+        # Only special strings heed case.
+        lower = pc.if_else(pc.match_substring(words.dictionary, "<|"), words.dictionary, pc.ascii_lower(words.dictionary)).dictionary_encode()
+        names = lower.dictionary.to_pylist()
         if len(self._known) > self.REMEMBERED:
-            self._known.clear()
-        new = [w for w in names if w not in self._known]
-        for word, found in zip(new, self._library.encode_batch(new, add_special_tokens=False)):
-            self._known[word] = found.ids
-        by_word = pa.array([self._known[w] for w in names], pa.large_list(pa.uint32())).take(words.indices)
+            self._forget()
+        self._learn([w for w in names if w not in self._known])
+        numbers = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))
+        by_word = pa.LargeListArray.from_arrays(np.array(self._ends), np.array(self._ids, np.uint32)).take(pa.array(numbers[lower.indices.to_numpy()][words.indices.to_numpy()]))
         bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[bounds]
 
 
+@functools.lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, with the words that it knows."""
+    return WordEncoder(path)
+
+
 class _Writer:
     """Writes one task's documents, file after file."""
 
@@ -190,11 +235,16 @@ def write_ids(docs: DataFrame, folder: str, id_column: str = "doc_id", text_colu
     fields = pa.schema([("file", pa.string()), ("part", pa.int32()), ("number", pa.int32()), ("documents", pa.int64()), ("ids", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, done = WordEncoder(path), _Writer(folder, TaskContext.get().partitionId()), []
+        encoder, writer, done = word_encoder(path), _Writer(folder, TaskContext.get().partitionId()), []
         for batch in batches:
-            ids, bounds = encoder.encode(batch.column(1))
-            for i, doc in enumerate(batch.column(0).to_pylist()):
-                done.append(writer.add(doc, np.append(ids[bounds[i]:bounds[i + 1]], np.uint32(end_id))))
+            size = np.cumsum([0, *(x.as_buffer().size if x.is_valid else 0 for x in batch.column(1))])
+            low = 0
+            while low < batch.num_rows:
+                high = max(low + 1, int(np.searchsorted(size, size[low] + PART_BYTES, "right")) - 1)
+                ids, bounds = encoder.encode(batch.column(1)[low:high])
+                for i, doc in enumerate(batch.column(0)[low:high].to_pylist()):
+                    done.append(writer.add(doc, np.append(ids[bounds[i]:bounds[i + 1]], np.uint32(end_id))))
+                low = high
         done.append(writer.close())
         yield pa.RecordBatch.from_pylist([d for d in done if d], fields)
 

@@ -2,10 +2,12 @@
 
 Payloads stay JSON text at rest and are parsed once per row with
 ``try_parse_json``; invalid text parses to NULL instead of failing the job.
-Variant stores objects with sorted keys and numbers in a normalized form, so
-``to_json`` of a parsed value is a canonical text: key order, white space and
-number spelling (``1``, ``1.0``, ``1e0``) disappear, while string contents are
-kept exactly. Numbers of over 38 digits are compared as doubles. Equality of canonical texts is equality of JSON values.
+
+The parser would turn long or exponential numbers into doubles. So each number is
+parsed as a text of the digits written, behind a mark that no other text begins
+with. ``text`` gives those digits back, and ``canonical`` brings them to one
+normal form, so numbers of any length and spelling compare exactly. Variant sorts
+the members of objects: equality of canonical texts is equality of JSON values.
 """
 
 from __future__ import annotations
@@ -21,54 +23,92 @@ ENVELOPE_KEYS = ("itens", "items", "data", "result", "content")
 # first element of an array that must end with this one.
 END = "end of the text"
 
+# What stands before a number's digits, as a character and as JSON writes it. Of
+# texts that begin with it, it is doubled.
+MARK, WRITTEN_MARK = "\u0001", r'"\u0001'
+
 # A JSON string, or a number outside of strings.
-STRING_OR = r'("(?:[^"\\]|\\.)*+")|'
+STRING_OR_NUMBER = (r'("(?:[^"\\]|\\.)*+")|(?<![\w.+-])'
+                    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?![\w.+-])")
+
+# Digits before and after the point up to which numbers are written out in full.
+LONGEST_PLAIN = 300
+
+
+def _marked(text: Column) -> Column:
+    """JSON text with each number made a marked string."""
+    doubled = F.replace(text, F.lit(WRITTEN_MARK), F.lit(WRITTEN_MARK + WRITTEN_MARK[1:]))
+    found = F.regexp_replace(doubled, STRING_OR_NUMBER, "$1\u0002$2\u0003")
+    numbers = F.replace(F.replace(found, F.lit("\u0002\u0003"), F.lit("")), F.lit("\u0002"), F.lit(WRITTEN_MARK))
+    return F.translate(numbers, "\u0003", '"')
 
 
 def parse(text: Column) -> Column:
     """JSON text to Variant; NULL for NULL or invalid text, such as a text
     with anything but white space after its first value."""
-    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    closed = F.try_parse_json(F.concat(F.lit("["), _marked(text), F.lit(f',"{END}"]')))
     return F.get(F.transform(F.array(closed), lambda v: F.when(
         (F.try_variant_get(v, "$[1]", "string") == END)
         & F.try_variant_get(v, "$[2]", "variant").isNull(),
         F.try_variant_get(v, "$[0]", "variant"))), 0)
 
 
-def numbers_as_text(text: Column) -> Column:
-    """JSON text with each number made a string, so that parsing keeps ``1.50``."""
-    marked = F.regexp_replace(text, STRING_OR + r"(-?\d[\d.eE+-]*)", "$1\u0001$2\u0002")
-    return F.translate(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), "\u0001\u0002", '""')
-
-
 def field(v: Column, path: str) -> Column:
     """The Variant at ``path`` (``$.a.b``, ``$.a[0].b``); NULL when missing."""
     return F.try_variant_get(v, path, "variant")
 
 
 def text(v: Column, path: str = "$") -> Column:
-    """Field text: a JSON string as is, a boolean as written, an object or array
-    as JSON; NULL when missing or JSON null. A number is as written where the
-    value comes from ``numbers_as_text``, else normalized."""
-    return F.try_variant_get(v, path, "string")
-
-
-# Variant type names (leading word of ``schema_of_variant``) that are JSON numbers.
-NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
+    """Field text: a JSON string as is, a number or boolean as written, an object
+    or array as JSON; NULL when missing or JSON null."""
+    return F.regexp_replace(F.try_variant_get(v, path, "string"), r'^\x01|"\\u0001(-?\d[^"]*)"', "$1")
 
 
 def kind(v: Column) -> Column:
     """Upper-case JSON kind of a Variant: STRING, NUMBER, BOOLEAN, OBJECT,
     ARRAY or NULL (JSON null); NULL when ``v`` is NULL."""
     word = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
-    return (F.when(word.isin(*NUMBER_TYPES), F.lit("NUMBER"))
+    return (F.when(F.try_variant_get(v, "$", "string").rlike(r"^\x01[^\x01]"), F.lit("NUMBER"))
             .when(word == "VOID", F.lit("NULL"))
             .otherwise(word))
 
 
+def _normal(number: Column) -> Column:
+    """A JSON number in normal form: no exponent, and no zeros before or after its
+    digits, or if over ``LONGEST_PLAIN`` digits long, all digits and an exponent."""
+    part = lambda i: F.regexp_extract(number, r"^-?(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?$", i)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    read = F.struct(F.ltrim(F.concat(part(1), part(2)), F.lit("0")).alias("digits"), F.length(part(1)).alias("whole"),
+                    F.length(part(2)).alias("fraction"),
+                    F.coalesce(F.nullif(part(3), F.lit("")).try_cast("bigint"), F.lit(0)).alias("exponent"))
+
+    def written(n: Column) -> Column:
+        digits = F.rtrim(n["digits"], F.lit("0"))
+        # The value is 0.digits times ten to this power.
+        point = n["exponent"] + F.length(n["digits"]) - n["fraction"]
+        after = point - F.length(digits)
+        zeros = lambda count: F.repeat(F.lit("0"), count.cast("int"))
+        plain = (F.when(point <= 0, F.concat(F.lit("0."), zeros(-point), digits))
+                 .when(after >= 0, F.concat(digits, zeros(after)))
+                 .otherwise(F.concat(F.substring(digits, F.lit(1), point.cast("int")), F.lit("."),
+                                     F.substring(digits, point.cast("int") + 1, F.length(digits)))))
+        return F.when(digits == "", "0").otherwise(F.concat(sign, F.when(
+            F.abs(point) <= LONGEST_PLAIN, plain).otherwise(F.concat(digits, F.lit("e"), after.cast("string")))))
+
+    # An exponent beyond 64 bits stays as it is written.
+    return F.when(F.length(part(3)) > 18, number).otherwise(F.get(F.transform(F.array(read), written), 0))
+
+
 def canonical(v: Column) -> Column:
-    """Canonical JSON text of a Variant (sorted keys, normalized numbers)."""
-    return F.regexp_replace(F.to_json(v), STRING_OR + r"(-?\d+)\.0(?![\d.eE])", "$1$2")
+    """Canonical JSON text of a Variant: members sorted, numbers in normal form."""
+    marked = F.to_json(v)
+    short = F.regexp_replace(marked, r'"\\u0001(-?\d+)(?:\.0*|(\.\d*?[1-9])0*)?"', "$1$2")
+    # Texts that begin with the mark have it once again.
+    pieces = F.transform(F.split(marked, r'"\\u0001'), lambda piece, i: F.when(i == 0, piece).when(
+        piece.startswith("\\u0001"), F.concat(F.lit('"'), piece)).otherwise(
+        F.concat(_normal(F.substring_index(piece, '"', 1)), F.regexp_replace(piece, '^[^"]*"', ""))))
+    others = marked.rlike(r'"\\u0001(?:\\|-0|[^"]*[eE]|[^"]{%d})' % LONGEST_PLAIN)
+    return F.when(others, F.array_join(pieces, "")).otherwise(short)
 
 
 def digest(v: Column) -> Column:

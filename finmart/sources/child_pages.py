@@ -44,7 +44,7 @@ def fan_out_installments(pages: DataFrame) -> DataFrame:
                      F.lit("_evento_tipo"), _as_variant(F.col("evento_tipo"))))
     rows = items.select("empresa_id", "id_externo", "evento_id", "evento_tipo", "batch_id",
                         "request_no", "posicao", "recebido_em",
-                        F.to_json(F.to_variant_object(tagged)).alias("payload"))
+                        js.canonical(F.to_variant_object(tagged)).alias("payload"))
     best = F.max(F.struct("batch_id", "request_no", "posicao", "recebido_em", "evento_id",
                           "evento_tipo", "payload")).alias("m")
     return (rows.groupBy("empresa_id", "id_externo").agg(best)
@@ -54,7 +54,7 @@ def fan_out_installments(pages: DataFrame) -> DataFrame:
 def answers_to(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The child-installment pages that answer one of ``requests``: those whose
     parameters name its tenant's parent. Adds ``evento_tipo`` and ``evento_id``."""
-    params = js.parse(js.numbers_as_text(F.col("parametros")))
+    params = js.parse(F.col("parametros"))
     named = pages.filter(F.col("endpoint") == LEGACY_CHILD_ENDPOINT).select(
         "*", *[js.text(params, f"$.{c}").alias(c) for c in PARENT_KEY[1:]])
     return named.join(requests.select(*PARENT_KEY), list(PARENT_KEY), "left_semi")

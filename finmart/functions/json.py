@@ -12,6 +12,8 @@ the members of objects: equality of canonical texts is equality of JSON values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ STRING_OR_NUMBER = (r'("(?:[^"\\]|\\.)*+")|(?<![\w.+-])'
 LONGEST_PLAIN = 300
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _marked(text: Column) -> Column:
     """JSON text with each number made a marked string."""
     doubled = F.replace(text, F.lit(WRITTEN_MARK), F.lit(WRITTEN_MARK + WRITTEN_MARK[1:]))
@@ -47,10 +54,10 @@ def parse(text: Column) -> Column:
     """JSON text to Variant; NULL for NULL or invalid text, such as a text
     with anything but white space after its first value."""
     closed = F.try_parse_json(F.concat(F.lit("["), _marked(text), F.lit(f',"{END}"]')))
-    return F.get(F.transform(F.array(closed), lambda v: F.when(
+    return _let(closed, lambda v: F.when(
         (F.try_variant_get(v, "$[1]", "string") == END)
         & F.try_variant_get(v, "$[2]", "variant").isNull(),
-        F.try_variant_get(v, "$[0]", "variant"))), 0)
+        F.try_variant_get(v, "$[0]", "variant")))
 
 
 def field(v: Column, path: str) -> Column:
@@ -76,39 +83,39 @@ def kind(v: Column) -> Column:
 def _normal(number: Column) -> Column:
     """A JSON number in normal form: no exponent, and no zeros before or after its
     digits, or if over ``LONGEST_PLAIN`` digits long, all digits and an exponent."""
-    part = lambda i: F.regexp_extract(number, r"^-?(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?$", i)
-    sign = F.when(number.startswith("-"), "-").otherwise("")
-    read = F.struct(F.ltrim(F.concat(part(1), part(2)), F.lit("0")).alias("digits"), F.length(part(1)).alias("whole"),
-                    F.length(part(2)).alias("fraction"),
-                    F.coalesce(F.nullif(part(3), F.lit("")).try_cast("bigint"), F.lit(0)).alias("exponent"))
+    part = lambda text, i: F.regexp_extract(text, r"^-?(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?$", i)
+
+    def read(text: Column) -> Column:
+        """Sign and digits, and the place of the point from the first digit on."""
+        digits = F.ltrim(F.concat(part(text, 1), part(text, 2)), F.lit("0"))
+        exponent = F.coalesce(F.nullif(part(text, 3), F.lit("")).try_cast("bigint"), F.lit(0))
+        return F.struct(F.when(text.startswith("-"), "-").otherwise("").alias("sign"), F.rtrim(digits, F.lit("0")).alias("digits"),
+                        (exponent + F.length(digits) - F.length(part(text, 2))).alias("point"))
 
     def written(n: Column) -> Column:
-        digits = F.rtrim(n["digits"], F.lit("0"))
-        # The value is 0.digits times ten to this power.
-        point = n["exponent"] + F.length(n["digits"]) - n["fraction"]
-        after = point - F.length(digits)
-        zeros = lambda count: F.repeat(F.lit("0"), count.cast("int"))
-        plain = (F.when(point <= 0, F.concat(F.lit("0."), zeros(-point), digits))
-                 .when(after >= 0, F.concat(digits, zeros(after)))
-                 .otherwise(F.concat(F.substring(digits, F.lit(1), point.cast("int")), F.lit("."),
-                                     F.substring(digits, point.cast("int") + 1, F.length(digits)))))
-        return F.when(digits == "", "0").otherwise(F.concat(sign, F.when(
-            F.abs(point) <= LONGEST_PLAIN, plain).otherwise(F.concat(digits, F.lit("e"), after.cast("string")))))
+        digits, point = n["digits"], n["point"]
+        plain = F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), (-point).cast("int")), digits)).otherwise(
+            F.concat(F.rpad(F.left(digits, point), point.cast("int"), F.lit("0")),
+                     F.when(F.length(digits) > point, F.concat(F.lit("."), F.substr(digits, point + 1))).otherwise("")))
+        return F.when(digits == "", "0").otherwise(F.concat(n["sign"], F.when(F.abs(point) <= LONGEST_PLAIN, plain).otherwise(
+            F.concat(digits, F.lit("e"), (point - F.length(digits)).cast("string")))))
 
     # An exponent beyond 64 bits stays as it is written.
-    return F.when(F.length(part(3)) > 18, number).otherwise(F.get(F.transform(F.array(read), written), 0))
+    return _let(number, lambda text: F.when(F.length(part(text, 3)) > 18, text).otherwise(_let(read(text), written)))
 
 
 def canonical(v: Column) -> Column:
     """Canonical JSON text of a Variant: members sorted, numbers in normal form."""
-    marked = F.to_json(v)
-    short = F.regexp_replace(marked, r'"\\u0001(-?\d+)(?:\.0*|(\.\d*?[1-9])0*)?"', "$1$2")
-    # Texts that begin with the mark have it once again.
-    pieces = F.transform(F.split(marked, r'"\\u0001'), lambda piece, i: F.when(i == 0, piece).when(
-        piece.startswith("\\u0001"), F.concat(F.lit('"'), piece)).otherwise(
-        F.concat(_normal(F.substring_index(piece, '"', 1)), F.regexp_replace(piece, '^[^"]*"', ""))))
-    others = marked.rlike(r'"\\u0001(?:\\|-0|[^"]*[eE]|[^"]{%d})' % LONGEST_PLAIN)
-    return F.when(others, F.array_join(pieces, "")).otherwise(short)
+    def unmarked(text: Column) -> Column:
+        short = F.regexp_replace(text, r'"\\u0001(-?\d+)(?:\.0*|(\.\d*?[1-9])0*)?"', "$1$2")
+        # Texts that begin with the mark have it once again.
+        pieces = F.transform(F.split(text, r'"\\u0001'), lambda piece, i: F.when(i == 0, piece).when(
+            piece.startswith("\\u0001"), F.concat(F.lit('"'), piece)).otherwise(
+            F.concat(_normal(F.substring_index(piece, '"', 1)), F.regexp_replace(piece, '^[^"]*"', ""))))
+        others = text.rlike(r'"\\u0001(?:\\|-0|[^"]*[eE]|[^"]{%d})' % LONGEST_PLAIN)
+        return F.when(others, F.array_join(pieces, "")).otherwise(short)
+
+    return _let(F.to_json(v), unmarked)
 
 
 def digest(v: Column) -> Column:

@@ -25,6 +25,8 @@ from finmart.sources.pages import (LEGACY_CHILD_ENDPOINT, PAGE_KEY, RUN_KEY, ite
 STAGING_KEY = ("empresa_id", "endpoint", "id_externo")
 STAGING_COLUMNS = ("empresa_id", "endpoint", "id_externo", "payload", "hash_payload",
                    "sincronizado_em")
+# The order in which items arrive: by run, and within it by request, page and position.
+ARRIVAL = ("batch_id", "request_no", "page", "posicao", "recebido_em")
 INVALID_JSON_MESSAGE = "corpo da resposta não é JSON válido"
 
 
@@ -83,22 +85,28 @@ def upsert_staging(current: DataFrame, pages: DataFrame,
                    .withColumn("change", F.lit("retained")))
     affected = cur.join(touched, ["empresa_id", "endpoint"], "left_semi")
 
-    seq_cols = ("batch_id", "request_no", "page", "posicao", "recebido_em")
-    initial = affected.select(
+    arrived = items.select(
+        *STAGING_KEY, *ARRIVAL, F.col("item").alias("payload"),
+        F.sha2("item", 256).alias("digest"), F.sha2("item", 256).alias("hash_payload"),
+        F.col("recebido_em").alias("sincronizado_em"), F.lit(False).alias("is_initial"))
+    return merge_versions(initial_versions(affected).unionByName(arrived)).unionByName(passthrough)
+
+
+def initial_versions(staging: DataFrame) -> DataFrame:
+    """Staged rows as the first version of their keys, before every run."""
+    return staging.select(
         *STAGING_KEY,
         F.lit(-1).cast("bigint").alias("batch_id"), F.lit(0).alias("request_no"),
         F.lit(0).alias("page"), F.lit(0).alias("posicao"),
         F.lit(None).cast("timestamp").alias("recebido_em"),
         F.col("payload"), js.digest(js.parse(F.col("payload"))).alias("digest"),
         F.col("hash_payload"), F.col("sincronizado_em"), F.lit(True).alias("is_initial"))
-    arrived = items.select(
-        *STAGING_KEY, *seq_cols, F.col("item").alias("payload"),
-        js.digest(F.col("__v")).alias("digest"), js.digest(F.col("__v")).alias("hash_payload"),
-        F.col("recebido_em").alias("sincronizado_em"), F.lit(False).alias("is_initial"))
-    events = initial.unionByName(arrived)
 
+
+def merge_versions(events: DataFrame) -> DataFrame:
+    """Staging rows with ``change`` from all versions of each key, whatever order they are in."""
     by_key = Window.partitionBy(*STAGING_KEY)
-    in_order = by_key.orderBy(*[F.asc_nulls_first(c) for c in seq_cols])
+    in_order = by_key.orderBy(*[F.asc_nulls_first(c) for c in ARRIVAL])
     # The last item of each run is the version that run applies.
     versions = (events.withColumn("__next_batch", F.lead("batch_id").over(in_order))
                 .filter(F.col("__next_batch").isNull()
@@ -120,9 +128,8 @@ def upsert_staging(current: DataFrame, pages: DataFrame,
               .when(F.col("has_items") == 0, "retained")
               .when(F.col("final_digest") != F.col("initial_digest"), "updated")
               .otherwise("unchanged"))
-    final = merged.select(*STAGING_KEY, "w.payload", "w.hash_payload", "w.sincronizado_em",
-                          change.alias("change"))
-    return final.unionByName(passthrough)
+    return merged.select(*STAGING_KEY, "w.payload", "w.hash_payload", "w.sincronizado_em",
+                         change.alias("change"))
 
 
 def staging_change_counts(upserted: DataFrame) -> DataFrame:

@@ -1,136 +1,132 @@
 """Sync runs: landed pages -> staging -> mart -> run log -> tenant stamps.
 
-``sync_tenants`` is the whole run for a chosen set of tenants, for all of
-them in one job: their good feed runs merge into staging (a failed feed run
-is skipped whole and logged), their mart is rebuilt from the new staging
-unless they are blocked, every feed run is logged, and exactly the rebuilt
-tenants get ``ultimo_sync_em = now``. Other tenants' rows pass through
-untouched. Re-running over the same pages changes nothing: payloads compare
-as JSON values, run-log ids derive from the feed run's key, and stamped
-tenants are no longer due.
+A run works for a chosen set of tenants, for all of them in one job. Their good
+feed runs are recorded in staging (a failed feed run is skipped whole and logged),
+their mart is rebuilt from it unless they are blocked, and exactly the rebuilt
+tenants get ``ultimo_sync_em = now``. Only these tenants' rows are read, and all
+that is written is added to the store, so nothing of other tenants changes.
+
+Each run goes on from the tables that the last one left when
+``spark.finmart.store.dir`` names the folder that keeps them. Without it, a job has
+a store of its own. Running again over the same pages changes nothing: payloads
+compare as JSON values, and run-log ids derive from the feed run's key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.operators import mart as M
-from finmart.operators import staging as S
 from finmart.operators import tenants as T
 from finmart.operators.fields import MART_CHECKS, MART_FIELDS, cast_failures, payload_fields
 from finmart.plans import params
-from finmart.schemas import KEYS, MART_TABLES, MONEY, TABLES
-from finmart.session import apply_defaults, run_dir
-from finmart.sources.pages import landed_pages
+from finmart.plans.store import SyncStore
+from finmart.schemas import KEYS, MART_TABLES, MONEY
+from finmart.session import apply_defaults, checkpoint_root, run_dir
 from finmart.sources.tables import mark_committed, read_path, read_table, table_path, write_table
 
-SYNC_INPUTS = ("empresas", "paginas", "raw_eventos", *MART_TABLES, "sync_control")
-
-
-def sync_tenants(spark: SparkSession, tables: dict[str, DataFrame], selected: DataFrame, now,
-                 run: str) -> DataFrame:
-    """Sync the tenants in ``selected`` (column ``empresa_id``) from their
-    landed pages, writing every new table into ``run``. Returns the
-    per-feed-run and per-tenant mart summary read back from the run.
-
-    Each stage is written before the next reads it, so the page parsing and
-    staging merge run once, not once per output table."""
-    ids = selected.select("empresa_id").distinct()
-    pages = tables["paginas"].join(ids, "empresa_id", "left_semi")
-    # Page bodies are parsed once for the merge and the run log.
-    landed = landed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    staging = _stored(spark, run, "raw_eventos",
-                      S.upsert_staging(tables["raw_eventos"], pages, landed).drop("change"))
-    log = _stored(spark, run, "sync_log", S.sync_log(pages, landed))
-    landed.unpersist()
-    own_staging = staging.join(ids, "empresa_id", "left_semi")
-    fields = payload_fields(own_staging, MART_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    rejects = _stored(spark, run, "payload_cast_rejects", cast_failures(fields, MART_CHECKS))
-    build = M.build_mart(own_staging, tables["dim_categoria"], tables["fato_parcela"],
-                         tables["fato_venda"], rejects=rejects, fields=fields,
-                         dim_centro_custo=tables["dim_centro_custo"],
-                         dim_conta_financeira=tables["dim_conta_financeira"])
-    build = M.without_repeated_keys(
-        build, lambda bad: _stored(spark, run, "chaves_repetidas", bad))
-    blocked = _stored(spark, run, "bloqueadas", build.blocked.join(ids, "empresa_id", "left_semi"))
-    for name in MART_TABLES:
-        write_table(build.tables[name], run, name)
-    fields.unpersist()
-    flagged = blocked.withColumn("__blocked", F.lit(True))
-    mart_rows = (ids.join(flagged, "empresa_id", "left")
-                 .select("empresa_id", F.lit(None).cast("bigint").alias("batch_id"),
-                         F.lit("mart").alias("endpoint"),
-                         F.when(F.col("__blocked").isNotNull(), "error").otherwise("success")
-                         .alias("status"),
-                         F.lit(None).cast("int").alias("registros")))
-    summary = log.select("empresa_id", "batch_id", "endpoint", "status", "registros") \
-        .unionByName(mart_rows)
-    current_log = tables["sync_control"]
-    new_log = log.drop("batch_id").select(*TABLES["sync_control"].fieldNames()) \
-        .join(current_log.select("run_id", "empresa_id", "endpoint"),
-              ["run_id", "empresa_id", "endpoint"], "left_anti") \
-        .select(*current_log.columns)
-    write_table(current_log.unionByName(new_log), run, "sync_control")
-    synced = ids.join(blocked, "empresa_id", "left_anti")
-    write_table(T.mark_synced(tables["empresas"], synced, now), run, "empresas")
-    out = _stored(spark, run, "resumo", summary)
-    mark_committed(spark, run)
-    return out
+STORE_CONF = "spark.finmart.store.dir"
 
 
-def _stored(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFrame:
-    write_table(df, run, name)
-    return read_table(spark, run, name)
+def open_store(spark: SparkSession, root: str, job: str) -> SyncStore:
+    """The store that the session names, or a new one for this job."""
+    apply_defaults(spark)
+    folder = spark.conf.get(STORE_CONF, None)
+    return SyncStore(spark, root, folder or os.path.join(run_dir(spark, job), "tabelas"))
+
+
+def rebuild_marts(store: SyncStore, tenants: DataFrame | None, now, names=MART_TABLES, reports=None,
+                  unique_keys: bool = True) -> DataFrame:
+    """Rebuild mart tables of ``tenants`` (every staged one if None) from staging.
+
+    A blocked tenant keeps the rows it has. Returns the blocked tenants. With
+    ``unique_keys``, a tenant is also blocked when a key of its mart would repeat.
+    ``reports`` are made from the tenants' new installments and stored by name."""
+    load = store.new_load()
+    checkpoint_root(store.spark)
+    fields = payload_fields(store.staging(tenants), MART_FIELDS).checkpoint()
+    rejects = store.keep("payload_cast_rejects", cast_failures(fields, MART_CHECKS), load)
+    current = {name: store.mart(name, tenants) for name in MART_TABLES}
+    build = M.build_mart(fields, current["dim_categoria"], current["fato_parcela"], current["fato_venda"],
+                         rejects=rejects, fields=fields, dim_centro_custo=current["dim_centro_custo"],
+                         dim_conta_financeira=current["dim_conta_financeira"])
+    if unique_keys:
+        build = M.without_repeated_keys(build, lambda bad: store.keep("chaves_repetidas", bad, load))
+    blocked = store.keep("bloqueadas", build.blocked, load)
+    rebuilt = store.keep("reconstruidas", M.rebuilt_tenants(fields, blocked), load)
+    for name in names:
+        rows = store.keep(name, build.tables[name].join(rebuilt, "empresa_id", "left_semi"), load)
+        for report, make in (reports or {}).items() if name == "fato_parcela" else ():
+            store.keep(report, make(rows), load)
+    store.publish(rebuilt, load, now)
+    return blocked
+
+
+def sync_tenants(store: SyncStore, pages: DataFrame, selected: DataFrame, now) -> DataFrame:
+    """Sync the tenants in ``selected`` (column ``empresa_id``) from their landed pages.
+
+    Returns the status and item count of each of their feed runs, and one row per
+    tenant for its mart."""
+    ids = store.keep("selecionadas", selected.select("empresa_id").distinct(), store.new_load())
+    log = store.record(pages.join(ids, "empresa_id", "left_semi"))
+    blocked = rebuild_marts(store, ids, now).withColumn("__blocked", F.lit(True))
+    mart_rows = ids.join(blocked, "empresa_id", "left").select(
+        "empresa_id", F.lit(None).cast("bigint").alias("batch_id"), F.lit("mart").alias("endpoint"),
+        F.when(F.col("__blocked"), "error").otherwise("success").alias("status"),
+        F.lit(None).cast("int").alias("registros"))
+    return log.select("empresa_id", "batch_id", "endpoint", "status", "registros").unionByName(mart_rows)
+
+
+def _summary(spark: SparkSession, summary: DataFrame, job: str) -> DataFrame:
+    run = run_dir(spark, job)
+    write_table(summary, run, "resumo")
+    mark_committed(spark, run)
+    return read_table(spark, run, "resumo")
 
 
-def _inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    apply_defaults(spark)
-    return {n: read_table(spark, root, n) for n in SYNC_INPUTS}
+def sync_due(store: SyncStore, pages: DataFrame, now) -> DataFrame:
+    """Sync every tenant due at ``now``."""
+    return sync_tenants(store, pages, T.tenants_due(store.tenants(), now).select(F.col("id").alias("empresa_id")), now)
 
 
 def scheduled_sync(spark: SparkSession, root: str) -> DataFrame:
     """The timed run: every tenant due at the run time is synced."""
-    tables = _inputs(spark, root)
-    now = params.now(spark)
-    due = T.tenants_due(tables["empresas"], now).select(F.col("id").alias("empresa_id"))
-    return sync_tenants(spark, tables, due, now, run_dir(spark, "scheduled_sync"))
+    store = open_store(spark, root, "scheduled_sync")
+    return _summary(spark, sync_due(store, read_table(spark, root, "paginas"), params.now(spark)), "scheduled_sync")
 
 
 def manual_sync(spark: SparkSession, root: str) -> DataFrame:
     """On-demand run: every tenant with an accepted manual request is synced
     once, regardless of its schedule; each request's verdict is written."""
-    tables = _inputs(spark, root)
-    now = params.now(spark)
-    verdicts = T.sync_eligibility(read_table(spark, root, "pedidos_sync"), tables["empresas"])
-    accepted = verdicts.filter(F.col("resultado") == "agendado").select("empresa_id").distinct()
-    run = run_dir(spark, "manual_sync")
-    write_table(verdicts, run, "pedidos_julgados")
-    return sync_tenants(spark, tables, accepted, now, run)
+    store = open_store(spark, root, "manual_sync")
+    verdicts = T.sync_eligibility(read_table(spark, root, "pedidos_sync"), store.tenants())
+    write_table(verdicts, run_dir(spark, "manual_sync"), "pedidos_julgados")
+    accepted = verdicts.filter(F.col("resultado") == "agendado").select("empresa_id")
+    return _summary(spark, sync_tenants(store, read_table(spark, root, "paginas"), accepted, params.now(spark)), "manual_sync")
 
 
 def consecutive_syncs(spark: SparkSession, root: str) -> DataFrame:
     """Two timed runs a day apart, the second over the next day's pages and
-    starting from the tables the first left; returns the rows of the final
-    mart. Every run's tables stay in their own folder."""
-    now = params.now(spark)
-    tables = _inputs(spark, root)
+    starting from the tables the first left; returns the rows of the final mart."""
+    store = open_store(spark, root, "consecutive_syncs")
     for day, pages in enumerate(("paginas", "paginas_seguintes")):
-        at = now + dt.timedelta(days=day)
         landed = read_path(spark, table_path(root, pages), "paginas")
-        run = run_dir(spark, "consecutive_syncs")
-        due = T.tenants_due(tables["empresas"], at).select(F.col("id").alias("empresa_id"))
-        sync_tenants(spark, tables | {"paginas": landed}, due, at, run)
-        tables = {n: read_table(spark, run, n) for n in SYNC_INPUTS if n != "paginas"}
+        sync_due(store, landed, params.now(spark) + dt.timedelta(days=day))
+    return mart_rows(store)
+
+
+def mart_rows(store: SyncStore) -> DataFrame:
+    """One row per row of the five mart tables, with the columns they have in common."""
     missing = F.lit(None).cast("string")
     names = {"dim_conta_financeira": "saldo_inicial", "fato_parcela": "valor_previsto",
              "fato_venda": "valor_total"}
     rows = None
     for name in MART_TABLES:
-        table = tables[name]
+        table = store.mart(name)
         person = next(c for c in ("pessoa_nome", "cliente_nome", "nome") if c in table.columns)
         part = table.select(
             F.lit(name).alias("tabela"), "empresa_id", F.col(KEYS[name][1]).alias("chave"),

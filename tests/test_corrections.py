@@ -15,10 +15,11 @@ from finmart.functions import json as js
 from finmart.operators import mart as M
 from finmart.operators import reports as R
 from finmart.plans import sync
+from finmart.plans.store import SyncStore
 from finmart.schemas import MART_TABLES, TABLES
-from finmart.session import run_dir
 from finmart.sources import pages as P
 from finmart.sources.tables import read_table
+from tests.compare import rows_of_spark
 
 
 def test_cash_flow_is_null_only_when_every_row_feeds_null(spark):
@@ -71,18 +72,15 @@ def test_a_tenant_with_a_repeated_key_is_blocked_alone(spark):
     assert [r["empresa_id"] for r in build.blocked.collect()] == ["bad"]
 
 
-def test_syncing_one_tenant_keeps_the_rows_of_all_others(spark, sf0001):
-    tables = sync._inputs(spark, sf0001)
+def test_syncing_one_tenant_keeps_the_rows_of_all_others(spark, sf0001, tmp_path):
+    pages = read_table(spark, sf0001, "paginas")
     now = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
-    everyone = tables["paginas"].select("empresa_id").distinct()
-    first = run_dir(spark, "all-tenants")
-    sync.sync_tenants(spark, tables, everyone, now, first)
-    after = {n: read_table(spark, first, n) for n in sync.SYNC_INPUTS if n != "paginas"}
-    one = everyone.orderBy("empresa_id").limit(1)
-    chosen = one.first()["empresa_id"]
-    second = run_dir(spark, "one-tenant")
-    sync.sync_tenants(spark, after | {"paginas": tables["paginas"]}, one, now, second)
+    everyone = pages.select("empresa_id").distinct()
+    store = SyncStore(spark, sf0001, str(tmp_path))
+    sync.sync_tenants(store, pages, everyone, now)
+    chosen = everyone.orderBy("empresa_id").first()["empresa_id"]
+    others = F.col("empresa_id") != chosen
+    before = {name: rows_of_spark(store.mart(name).where(others)) for name in MART_TABLES}
+    sync.sync_tenants(store, pages, everyone.where(~others), now)
     for name in MART_TABLES:
-        others = F.col("empresa_id") != chosen
-        before, now_there = after[name].where(others), read_table(spark, second, name).where(others)
-        assert before.exceptAll(now_there).count() == now_there.exceptAll(before).count() == 0, name
+        assert rows_of_spark(store.mart(name).where(others)) == before[name], name

@@ -15,6 +15,7 @@ import pickle
 import re
 import tempfile
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,10 +39,78 @@ ENDED_BY = {"p": AFTER_P, "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")
 #: Elements in which such start tags belong to something else.
 OWN_SCOPE = frozenset("button dl menu object ol table template ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark an element as something else than text.
-NOT_TEXT = re.compile(r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])", re.I)
+#: Names in a class, id or role that mark an element as something else than text: such a word
+#: alone, after others (``site-footer``) or before one for a box (``comments-list``).
+NOT_TEXT = re.compile(r"(?:[a-z0-9]+[-_]+)*(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?:[-_]+(?:area|bar|block|box|container|inner|links?|list|section|wrap|wrapper|[0-9]+))*", re.I)
+#: Words with which a name tells what an element has or lacks beside its text (``has-sidebar``).
+ABOUT = re.compile(r"(?:^|[-_])(?:has|hide|is|no|not|show|with|without)(?:[-_]|$)", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-TOKEN = re.compile(r"""<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*>""", re.S)
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+
+
+def is_side_matter(attributes: str) -> bool:
+    """Whether an element's names mark it as something else than text."""
+    names = (name for m in NAMES.finditer(attributes) for name in m[1].strip("\"'").split())
+    return any(NOT_TEXT.fullmatch(name) and not ABOUT.search(name) for name in names)
+
+
+def tags(page: str) -> Iterator[tuple[str, str, str, str, int]]:
+    """Each tag with the text before it: text, slash of an end tag, name, attributes,
+    place. At the end comes the last text, with no name.
+
+    Every character is read a fixed number of times, however broken the page: what was
+    looked for in vain is not looked for again.
+    """
+    at, last, tag, unclosed = 0, page.rfind(">"), TAG, set()
+    parts = []
+    while 0 <= (start := page.find("<", at)) < last:
+        parts.append(page[at:start])
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        found = tag.match(page, start)
+        if not found and tag is TAG and page[start + 1:start + 2].isalpha():
+            tag = PLAIN_TAG  # a quote is never closed, so quotes mean nothing from here on
+            found = tag.match(page, start)
+        if not found:
+            is_markup = page[start + 1:start + 2] in ("!", "?", "/")
+            at = page.find(">", start) + 1 if is_markup else start + 1
+            if not is_markup:
+                parts.append("<")
+            continue
+        name, at = found[2].lower(), found.end()
+        yield "".join(parts), found[1], name, found[3], start
+        parts = []
+        if name in RAW and not found[1] and name not in unclosed:
+            if end := re.compile(f"</{re.escape(name)}", re.I).search(page, at):
+                at = end.start()
+            else:
+                unclosed.add(name)
+    rest = page[at:]  # a tag that is begun but not ended is no text
+    broken = re.search("<[!?/a-zA-Z]", rest)
+    yield "".join(parts) + (rest[:broken.start()] if broken else rest), "", "", "", len(page)
+
+
+def wrappers(page: str) -> set[int]:
+    """Places of elements that are text in spite of their names: those that hold the
+    page's article or main heading, or over nine tenths of its text."""
+    seen, headings, inside, named = 0, 0, [], []
+    for text, closing, name, attributes, place in tags(page):
+        seen += len(text) - text.count(" ")
+        if name in ("article", "h1", "main") and not closing:
+            headings += 1
+        if name not in ("div", "section"):
+            continue
+        if not closing:
+            inside.append((place, seen, headings, is_side_matter(attributes)))
+        elif inside:
+            start, before, above, is_side = inside.pop()
+            if is_side:
+                named.append((start, seen - before, headings > above))
+    named += [(start, seen - before, headings > above) for start, before, above, is_side in inside if is_side]
+    return {start for start, size, has_heading in named if has_heading or 10 * size > 9 * seen}
 
 
 class Line(NamedTuple):
@@ -54,54 +123,60 @@ def page_lines(page: str) -> list[Line]:
     lines: list[Line] = []
     parts: list[str] = []
     inside: list[str] = []  # open elements, of which the one at ``skipped`` is left out
-    skipped, articles, at = -1, 0, 0
+    n_open: Counter[str] = Counter()
+    skipped, articles, scopes = -1, 0, 0  # ``scopes``: open elements inside the one left out that have a scope of their own
+    kept = wrappers(page)
 
     def end_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
             lines.append(Line(text, articles > 0))
         parts.clear()
 
-    while token := TOKEN.search(page, at):
+    def close(place: int) -> None:
+        nonlocal scopes
+        while len(inside) > place:
+            name = inside.pop()
+            n_open[name] -= 1
+            scopes -= name in OWN_SCOPE and len(inside) > skipped >= 0
+
+    for text, closing, name, attributes, start in tags(page):
         if skipped < 0:
-            parts.append(page[at:token.start()])
-        at = token.end()
-        closing, name, attributes = token[1], (token[2] or "").lower(), token[3] or ""
+            parts.append(text)
         if not name:
-            continue
-        if closing and name in inside:
-            place = len(inside) - 1 - inside[::-1].index(name)
-            if place >= skipped or name in BLOCKS or name in SKIPPED:
-                del inside[place:]
+            break
+        if closing and n_open[name]:
+            place, least = len(inside) - 1, 0 if name in BLOCKS or name in SKIPPED else max(skipped, 0)
+            while place >= least and inside[place] != name:
+                place -= 1
+            if place >= least:
+                close(place)
             if place == skipped:
                 skipped = -1
                 continue
-        elif not closing and skipped >= 0 and name in ENDED_BY.get(inside[skipped], ()) and not OWN_SCOPE.intersection(inside[skipped + 1:]):
-            del inside[skipped:]
+        elif not closing and skipped >= 0 and name in ENDED_BY.get(inside[skipped], ()) and not scopes:
+            close(skipped)
         elif not closing and inside and name in ENDED_BY.get(inside[-1], ()):
-            inside.pop()
+            close(len(inside) - 1)
         if len(inside) <= skipped:
             skipped = -1
         if not closing and name not in VOID:
             inside.append(name)
+            n_open[name] += 1
+            scopes += skipped >= 0 and name in OWN_SCOPE
         if skipped >= 0:
             pass
-        elif not closing and name not in VOID and (
-                name in SKIPPED or name == "header" and not articles or name not in ("html", "body", "article", "main")
-                and any(NOT_TEXT.search(m[1]) for m in NAMES.finditer(attributes))
-                or name == "article" and articles and any(NOT_TEXT.search(m[1]) for m in NAMES.finditer(attributes))):
+        elif not closing and name not in VOID and start not in kept and (
+                name in SKIPPED or name == "header" and not articles
+                or (name not in ("html", "body", "article", "main") or name == "article" and articles) and is_side_matter(attributes)):
             if name in BLOCKS or name in SKIPPED:
                 end_block()
-            skipped = len(inside) - 1
+            skipped, scopes = len(inside) - 1, 0
         elif name == "br":
             parts.append(" ")
         elif name in BLOCKS:
             end_block()
             if name in ("article", "main"):
                 articles = max(0, articles - 1) if closing else articles + 1
-        if name in RAW and not closing and (end := re.compile(f"</{re.escape(name)}", re.I).search(page, at)):
-            at = end.start()
-    if skipped < 0:
-        parts.append(page[at:])
     end_block()
     return lines
 

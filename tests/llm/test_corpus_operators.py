@@ -10,6 +10,7 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -251,6 +252,20 @@ def test_left_out_elements_end_where_their_end_tag_may_be_omitted(page, text):
     assert " ".join(x.text for x in html_text.page_lines(page)) == text
 
 
+@pytest.mark.parametrize("names", ["has-sidebar", "content no-sidebar", "with-comments", "share-price", "shares", "comments-list", "menu"])
+def test_wrappers_keep_their_text_whatever_they_are_called(names):
+    page = f'<body><div class="{names}"><h1>Title</h1><p>Text of the page.</p><div class="site-footer">f</div><div id="comments">c</div></div></body>'
+    assert [x.text for x in html_text.page_lines(page)] == ["Title", "Text of the page."]
+    assert [x.text for x in html_text.page_lines(f'<div class="{names}"><p>One.<p>Two.</div>')] == ["One.", "Two."]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '>' ", '<a "', "<", "<!--", "<b></i>", "<title>", "<div class=ad>", "</div>", "<p class=ad><table>", "<ul><li class=ad>", "<a href='x\">y", "<b>", "</b"])
+def test_broken_pages_take_no_longer(part):
+    start = time.process_time()
+    html_text.page_lines("<p>One" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8
+
+
 def test_repeated_passages_stay_in_the_first_document_only(spark):
     rng = random.Random(6)
     line = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))

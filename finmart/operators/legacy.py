@@ -40,6 +40,11 @@ SALES_V2_CHECKS = (
 )
 
 
+# The payload fields that child installments are mapped from.
+INSTALLMENT_FIELDS = ("_evento_id", "_evento_tipo", "tipo", "numero", "dataVencimento", "dataPagamento", "valor", "valorPago",
+                      "status", "categoriaId", "centroCustoId", "contaFinanceiraId", "pessoaNome", "descricao")
+
+
 def _clean_tenants(fields: DataFrame, endpoint: str, checks, extra_bad=None) -> DataFrame:
     rows = fields.filter(F.col("endpoint") == endpoint)
     bad = cast_failures(rows, checks).select("empresa_id")

@@ -405,3 +405,51 @@ def cash_flow_export(series: DataFrame) -> DataFrame:
     """Cash-flow series shaped for report consumers: ISO date text (NULL kept)
     and floating-point measures with NULL as 0."""
     return shape_for_export(series.select("empresa_id", "data", *MEASURES))
+
+
+# Feeds of the accounting API that every sync fetches.
+SYNC_FEEDS = ("categorias", "centros_custo", "contas_financeiras", "contas_pagar", "contas_receber", "vendas")
+
+
+def feed_freshness(tenants: DataFrame, log: DataFrame) -> DataFrame:
+    """Since when each feed of every synced tenant is out of date.
+
+    A failing feed does not keep its tenant's last-sync time from advancing. Per
+    feed, ``ultimo_sucesso`` is the start of its last successful run; ``falhas``,
+    ``interrompidos`` and ``erro`` (the last one's text) are about the runs after it,
+    or about all runs if none succeeded. Feeds that never ran are listed too."""
+    feed, place = ["empresa_id", "endpoint"], F.struct("iniciado_em", "run_id")
+    last = log.where("status = 'success'").groupBy(*feed).agg(F.max(place).alias("ok"))
+    failed = F.when(F.col("status") == "error", place)
+    since = log.join(last, feed, "left").where(F.col("ok").isNull() | (place > F.col("ok"))).groupBy(*feed).agg(
+        F.count(failed).alias("falhas"), F.count_if(F.col("status") == "running").alias("interrompidos"),
+        F.max_by("mensagem_erro", failed).alias("erro"))
+    feeds = tenants.where("ativo and sync_ativo").select(
+        F.col("id").alias("empresa_id"), F.explode(F.array(*[F.lit(f) for f in SYNC_FEEDS])).alias("endpoint"), "ultimo_sync_em")
+    return feeds.join(last, feed, "left").join(since, feed, "left").select(
+        *feed, "ultimo_sync_em", F.col("ok.iniciado_em").alias("ultimo_sucesso"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("falhas", "interrompidos")], "erro")
+
+
+def account_statement(accounts: DataFrame, installments: DataFrame) -> DataFrame:
+    """Statement of every financial account: its opening balance (``data`` NULL), then
+    per payment day what came in and went out and the balance after it.
+
+    ``installments`` name the account they were paid through. Accounts that only
+    they know begin at 0, as do those without an opening balance."""
+    key, money = ["empresa_id", "conta_id"], MONEY_SUM
+    paid = F.coalesce("valor_pago", F.lit(0))
+    days = (installments.where("data_pagamento is not null and conta_id is not null and tipo in ('RECEBER', 'PAGAR')")
+            .groupBy(*key, F.col("data_pagamento").alias("data"))
+            .agg(*[F.sum(F.when(F.col("tipo") == kind, paid).otherwise(0)).cast(money).alias(name)
+                   for kind, name in (("RECEBER", "entradas"), ("PAGAR", "saidas"))]))
+    known = accounts.select(*key, "nome", F.coalesce("saldo_inicial", F.lit(0)).cast(money).alias("inicial"))
+    none = F.lit(0).cast(money)
+    opening = days.select(*key).distinct().join(known, key, "full").select(
+        *key, F.lit(None).cast("date").alias("data"), none.alias("entradas"), none.alias("saidas"), "nome", F.coalesce("inicial", none).alias("inicial"))
+    # An account has one row a day, so its rows are few.
+    account = Window.partitionBy(*key)
+    upto = account.orderBy(F.asc_nulls_first("data")).rowsBetween(Window.unboundedPreceding, 0)
+    rows = opening.unionByName(days, allowMissingColumns=True)
+    balance = F.sum(F.coalesce("inicial", none) + F.col("entradas") - F.col("saidas")).over(upto)
+    return rows.select(*key, "data", F.max("nome").over(account).alias("nome"), "entradas", "saidas", balance.cast(money).alias("saldo"))

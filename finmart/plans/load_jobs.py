@@ -432,3 +432,21 @@ def installment_requests(spark: SparkSession, root: str) -> DataFrame:
     out = _written(spark, run, "resultado_pedidos", C.request_results(requests, answers))
     mark_committed(spark, run)
     return out
+
+
+def account_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Statement of every financial account, from the staged child installments and
+    all that were fetched since, which alone name the account they were paid through."""
+    from finmart.operators.legacy import INSTALLMENT_FIELDS
+    from finmart.operators.legacy import legacy_installments as mapping
+    from finmart.operators.reports import account_statement as statement
+    from finmart.sources.child_pages import fan_out_installments as fan_out
+    fetched = fan_out(_all_pages(spark, root), arrival=("batch_id", "request_no", "page", "recebido_em", "posicao"))
+    run = run_dir(spark, "account_statement")
+    fetched = _written(spark, run, "parcelas", fetched)
+    staged = _read(spark, root, "raw_eventos").where(F.col("endpoint") == P.LEGACY_CHILD_ENDPOINT)
+    older = staged.join(fetched, ["empresa_id", "id_externo"], "left_anti")
+    children = older.unionByName(fetched.withColumn("endpoint", F.lit(P.LEGACY_CHILD_ENDPOINT)), allowMissingColumns=True)
+    paid = _written(spark, run, "parcelas_mapeadas", mapping(payload_fields(children, INSTALLMENT_FIELDS)))
+    mark_committed(spark, run)
+    return statement(_read(spark, root, "dim_conta_financeira"), paid)

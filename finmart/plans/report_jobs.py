@@ -121,6 +121,12 @@ def sync_history(spark: SparkSession, root: str) -> DataFrame:
     return R.sync_history(read_table(spark, root, "sync_control"), 20)
 
 
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Since when each feed of every synced tenant is out of date."""
+    apply_defaults(spark)
+    return R.feed_freshness(read_table(spark, root, "empresas"), read_table(spark, root, "sync_control"))
+
+
 def tenants_due(spark: SparkSession, root: str) -> DataFrame:
     """Tenants due for the timed sync at the run time, stalest first."""
     apply_defaults(spark)

@@ -23,10 +23,10 @@ def _as_variant(value):
     return js.field(F.to_variant_object(F.struct(value.alias("x"))), "$.x")
 
 
-def fan_out_installments(pages: DataFrame) -> DataFrame:
+def fan_out_installments(pages: DataFrame, arrival=("batch_id", "request_no", "posicao", "recebido_em")) -> DataFrame:
     """One row per child installment key: empresa_id, id_externo, evento_id,
-    evento_tipo, payload (canonical JSON). When a key repeats, the greatest
-    ``batch_id``, then ``request_no``, then ``posicao`` wins."""
+    evento_tipo, payload (canonical JSON). When a key repeats, the item that is
+    last by ``arrival`` wins."""
     child = pages.filter(F.col("endpoint") == LEGACY_CHILD_ENDPOINT)
     failed = (child.filter(F.col("error").isNotNull())
               .select("empresa_id", "batch_id", "request_no").distinct())
@@ -43,9 +43,9 @@ def fan_out_installments(pages: DataFrame) -> DataFrame:
         F.create_map(F.lit("_evento_id"), _as_variant(F.col("evento_id")),
                      F.lit("_evento_tipo"), _as_variant(F.col("evento_tipo"))))
     rows = items.select("empresa_id", "id_externo", "evento_id", "evento_tipo", "batch_id",
-                        "request_no", "posicao", "recebido_em",
+                        "request_no", "page", "posicao", "recebido_em",
                         js.canonical(F.to_variant_object(tagged)).alias("payload"))
-    best = F.max(F.struct("batch_id", "request_no", "posicao", "recebido_em", "evento_id",
+    best = F.max(F.struct(*arrival, "evento_id",
                           "evento_tipo", "payload")).alias("m")
     return (rows.groupBy("empresa_id", "id_externo").agg(best)
             .select("empresa_id", "id_externo", "m.evento_id", "m.evento_tipo", "m.payload"))

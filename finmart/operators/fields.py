@@ -77,13 +77,15 @@ def kind_col(name: str) -> str:
     return f"{name}__kind"
 
 
-def payload_fields(staging: DataFrame, names: tuple[str, ...] | None = None) -> DataFrame:
+def payload_fields(staging: DataFrame, names: tuple[str, ...] | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Staging keys plus one text column per payload field (and the JSON kind
-    of money fields), parsing each payload once."""
+    of money fields), parsing each payload once. ``keep`` lists other columns to
+    carry."""
     wanted = names or tuple(PAYLOAD_FIELDS)
-    parsed = staging.select("empresa_id", "endpoint", "id_externo",
-                            js.parse(F.col("payload")).alias("__v"))
-    cols = [F.col("empresa_id"), F.col("endpoint"), F.col("id_externo")]
+    kept = ("empresa_id", "endpoint", "id_externo", *keep)
+    parsed = staging.select(*kept, js.parse(F.col("payload")).alias("__v"))
+    cols = [F.col(name) for name in kept]
     for name in wanted:
         cols.append(js.text(F.col("__v"), PAYLOAD_FIELDS[name]).alias(name))
         if name in MONEY_FIELDS:

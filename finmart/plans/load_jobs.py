@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finmart.operators import history
 from finmart.operators import mart as M
 from finmart.operators import staging as S
 from finmart.operators import tables as TB
@@ -145,6 +146,36 @@ def sync_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def installment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version that each payable and receivable had, from staging and all landed pages."""
+    return history.installment_history(_read(spark, root, "raw_eventos"), _all_pages(spark, root))
+
+
+def source_deletions(spark: SparkSession, root: str) -> DataFrame:
+    """Records that the accounting system no longer has; they leave staging and the facts.
+
+    The run folder gets staging without them, and the facts that their tenants then
+    have (``tenants_refeitos`` lists these). A blocked tenant's facts stay as they are."""
+    pages = _all_pages(spark, root)
+    run = run_dir(spark, "source_deletions")
+    landed = P.landed_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = S.upsert_staging(_read(spark, root, "raw_eventos"), pages, landed).drop("change").persist(StorageLevel.MEMORY_AND_DISK)
+    deleted = _written(spark, run, "excluidos", history.source_deletions(merged, pages, landed))
+    staging = _written(spark, run, "raw_eventos", merged.join(deleted, list(S.STAGING_KEY), "left_anti"))
+    merged.unpersist()
+    landed.unpersist()
+    affected = staging.join(deleted.select("empresa_id").distinct(), "empresa_id", "left_semi")
+    fields = payload_fields(affected, MART_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+    blocked = M.blocked_tenants(cast_failures(fields, MART_CHECKS), affected)
+    rebuilt = deleted.select("empresa_id").distinct().join(blocked, "empresa_id", "left_anti")
+    write_table(rebuilt, run, "tenants_refeitos")
+    write_table(M.fact_installments(fields, blocked), run, "fato_parcela")
+    write_table(M.fact_sales(fields, blocked), run, "fato_venda")
+    fields.unpersist()
+    mark_committed(spark, run)
+    return deleted
+
+
 def landing_validation(spark: SparkSession, root: str) -> DataFrame:
     """Problems found per landed page; writes clean and quarantined pages apart."""
     pages = _read(spark, root, "paginas")

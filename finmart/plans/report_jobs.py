@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finmart.operators import categories as C
 from finmart.operators import reports as R
 from finmart.operators import tenants as T
 from finmart.plans import params
@@ -90,6 +91,11 @@ def monthly_income_statement(spark: SparkSession, root: str) -> DataFrame:
                                       read_table(spark, root, "dim_categoria"))
 
 
+def income_statement_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly income statement of every category, alone and with all categories below it."""
+    return C.income_statement_tree(_facts(spark, root), read_table(spark, root, "dim_categoria"))
+
+
 def realized_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Amounts paid in the last 30 days by category."""
     return R.realized_by_category(_facts(spark, root), read_table(spark, root, "dim_categoria"),

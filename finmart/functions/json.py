@@ -42,6 +42,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def once(value: Column) -> Column:
+    """A column of a select that is worked out once per row, whatever later steps filter by.
+
+    Filters on a plain column are moved before the select, each with copies of the
+    column's expression; the element of an exploded array stays where it is."""
+    return F.explode(F.array(value))
+
+
 def _marked(text: Column) -> Column:
     """JSON text with each number made a marked string."""
     doubled = F.replace(text, F.lit(WRITTEN_MARK), F.lit(WRITTEN_MARK + WRITTEN_MARK[1:]))

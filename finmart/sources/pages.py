@@ -39,14 +39,14 @@ def landed_pages(pages: DataFrame) -> DataFrame:
     that is not valid JSON. A NULL body without error is valid and empty."""
     body_text = F.col("body")
     parsed = pages.select(*pages.columns, row_digest(pages).alias("row_digest"),
-                          js.parse(body_text).alias("__body"))
+                          js.once(js.parse(body_text)).alias("__body"))
     json_valid = F.col("__body").isNotNull()
     invalid = body_text.isNotNull() & ~json_valid
     return parsed.select(
         *pages.columns, "row_digest",
         json_valid.alias("json_valid"),
         (F.col("error").isNotNull() | invalid).alias("failed"),
-        F.when(json_valid, js.item_list(body_text, F.col("__body"))).alias("items"))
+        js.once(F.when(json_valid, js.item_list(body_text, F.col("__body")))).alias("items"))
 
 
 def item_id(v: Column) -> Column:

@@ -77,7 +77,8 @@ def fingerprint_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Last item per tenant, feed, run and external id, over all landed runs."""
-    items = S.with_external_id(P.page_items(_read(spark, root, "paginas")))
+    landed = P.landed_pages(_read(spark, root, "paginas"))
+    items = P.with_external_id(P.unwrap(landed, keep=("recebido_em",)))
     return (S.latest_per_key(items)
             .select("empresa_id", "endpoint", "batch_id", "id_externo", "request_no", "page",
                     "posicao", "item"))

@@ -8,7 +8,8 @@ run-log counts.
 
 Every landing of a page counts; only rows equal in all columns count once. The
 staging merge and the run log let their key-level aggregations absorb repeated
-rows, which saves a shuffle of the page bodies.
+rows, and ``without_repeats`` finds them elsewhere, so that page bodies stay where
+they were read.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ PAGE_KEY = ("empresa_id", "endpoint", "batch_id", "request_no", "page")
 RUN_KEY = ("empresa_id", "batch_id", "endpoint")
 ID_MEMBERS = ("id", "uuid", "codigo")
 LEGACY_CHILD_ENDPOINT = "parcelas"
+# Groups of pages in which repeated rows are looked for; their numbers are broadcast.
+REPEAT_GROUPS = 1 << 18
 
 
 def row_digest(df: DataFrame) -> Column:
@@ -32,6 +35,19 @@ def row_digest(df: DataFrame) -> Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
+def without_repeats(pages: DataFrame) -> DataFrame:
+    """The page rows, of equal ones one.
+
+    Equal rows agree in all that stands beside the body, which is read first, without
+    the bodies. Only rows in a group where that repeats are then shuffled and compared."""
+    group = F.pmod(F.xxhash64(*[c for c in pages.columns if c != "body"]), F.lit(REPEAT_GROUPS)).cast("int")
+    beside = pages.drop("body")
+    repeated = F.broadcast(beside.groupBy(*beside.columns).count().where("count > 1").select(group.alias("__group")).distinct())
+    grouped = pages.withColumn("__group", group)
+    return (grouped.join(repeated, "__group", "left_anti").select(*pages.columns).unionByName(
+        grouped.join(repeated, "__group", "left_semi").select(*pages.columns).dropDuplicates()))
+
+
 def landed_pages(pages: DataFrame) -> DataFrame:
     """Page rows with ``row_digest``, ``json_valid``, ``failed`` and ``items``.
 
@@ -73,8 +89,7 @@ def unwrap(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def page_items(pages: DataFrame) -> DataFrame:
     """Unwrapped items of every landing, with its arrival time."""
-    landed = landed_pages(pages.dropDuplicates())
-    return unwrap(landed, keep=("recebido_em",))
+    return unwrap(landed_pages(without_repeats(pages)), keep=("recebido_em",))
 
 
 def unwrap_envelope(pages: DataFrame) -> DataFrame:
@@ -96,9 +111,11 @@ def extract_external_id(pages: DataFrame) -> DataFrame:
 
 def fingerprint_payloads(pages: DataFrame) -> DataFrame:
     """Items with external id and a SHA-256 digest of their canonical JSON:
-    equal digests exactly for equal JSON values."""
-    return (with_external_id(page_items(pages))
-            .select(*PAGE_KEY, "posicao", "id_externo", js.digest(F.col("__v")).alias("digest")))
+    equal digests exactly for equal JSON values. Repeated page rows are dropped by
+    the digests of their items."""
+    items = with_external_id(unwrap(landed_pages(pages), keep=("row_digest",)))
+    return (items.select(*PAGE_KEY, "row_digest", "posicao", "id_externo", F.sha2("item", 256).alias("digest"))
+            .distinct().drop("row_digest"))
 
 
 def landing_problems(pages: DataFrame) -> DataFrame:

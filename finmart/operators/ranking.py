@@ -22,6 +22,12 @@ from finmart.session import checkpoint_root
 _LOCAL_BITS = 33
 
 
+def by_text(column: str, collation: str | None = None) -> Column:
+    """A text column to order by: in binary order, or by a collation of Spark's, such as
+    ``UNICODE`` or ``pt``, under which ``Água`` stands next to ``Agua``."""
+    return F.collate(F.col(column), collation) if collation else F.col(column)
+
+
 def top_per_tenant(df: DataFrame, order: list[Column], k: int | None, name: str = "posicao",
                    tenant: str = "empresa_id") -> DataFrame:
     """Rank rows per tenant by ``order`` (which must end in a unique

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.operators.ranking import top_per_tenant
+from finmart.operators.ranking import by_text, top_per_tenant
 from finmart.operators.tables import shape_for_export
 from finmart.schemas import MONEY_SUM
 
@@ -339,7 +339,7 @@ def monthly_income_statement(installments: DataFrame, categories: DataFrame) ->
 
 
 def realized_by_category(installments: DataFrame, categories: DataFrame, as_of,
-                         days: int = 30) -> DataFrame:
+                         days: int = 30, collation: str | None = None) -> DataFrame:
     """Amounts paid since ``as_of - days`` (no upper bound, any status) per
     tenant, category name and type; uncategorized rows drop out."""
     since = F.date_sub(_date(as_of), days)
@@ -350,11 +350,12 @@ def realized_by_category(installments: DataFrame, categories: DataFrame, as_of,
                           F.col("cat_tipo").alias("tipo"))
            .agg(_sum28(F.col("real")).alias("realizado")))
     ranked = top_per_tenant(agg, [F.asc_nulls_last("tipo"), F.desc_nulls_first("realizado"),
-                                  F.asc_nulls_last("categoria")], None)
+                                  by_text("categoria", collation).asc_nulls_last(), F.asc("categoria")], None)
     return ranked.select("empresa_id", "categoria", "tipo", "posicao", "realizado")
 
 
-def top_categories(statement: DataFrame, tipo: str = "RECEITA", top: int = 10) -> DataFrame:
+def top_categories(statement: DataFrame, tipo: str = "RECEITA", top: int = 10,
+                   collation: str | None = None) -> DataFrame:
     """Largest categories of one type per tenant by realized amount across all
     months; a NULL or empty name shows as ``(sem categoria)`` after ranking."""
     rows = statement.filter(F.col("tipo_categoria") == tipo.upper())
@@ -362,7 +363,7 @@ def top_categories(statement: DataFrame, tipo: str = "RECEITA", top: int = 10) -
            .agg(_sum28(F.col("valor_realizado")).alias("realizado"),
                 _sum28(F.col("valor_previsto")).alias("previsto")))
     ranked = top_per_tenant(agg, [F.desc_nulls_last("realizado"),
-                                  F.asc_nulls_last("categoria")], top)
+                                  by_text("categoria", collation).asc_nulls_last(), F.asc("categoria")], top)
     name = F.when(F.col("categoria").isNull() | (F.col("categoria") == ""), NO_CATEGORY)
     return ranked.select(
         "empresa_id", "posicao", name.otherwise(F.col("categoria")).alias("categoria"),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finmart.operators.ranking import global_position
+from finmart.operators.ranking import by_text, global_position
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -57,8 +57,9 @@ def sync_eligibility(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     return judged.select("pedido_id", "empresa_id", result.alias("resultado"))
 
 
-def list_tenants(tenants: DataFrame, active_only: bool = False, ids=None) -> DataFrame:
-    """Tenants by name (binary order) then id, with ``tem_refresh_token``
+def list_tenants(tenants: DataFrame, active_only: bool = False, ids=None,
+                 collation: str | None = None) -> DataFrame:
+    """Tenants by name (binary order unless a collation is named) then id, with ``tem_refresh_token``
     instead of any token bytes."""
     rows = tenants
     if active_only:
@@ -68,12 +69,13 @@ def list_tenants(tenants: DataFrame, active_only: bool = False, ids=None) -> Dat
     rows = rows.select("id", "nome", "cnpj", "email_contato", "ativo", "sync_ativo",
                        "sync_frequencia_min", has_token().alias("tem_refresh_token"),
                        "ultimo_sync_em")
-    ranked = global_position(rows, [F.asc("nome"), F.asc("id")])
+    ranked = global_position(rows, [by_text("nome", collation).asc(), F.asc("id")])
     return ranked.select("id", "posicao", "nome", "cnpj", "email_contato", "ativo", "sync_ativo",
                          "sync_frequencia_min", "tem_refresh_token", "ultimo_sync_em")
 
 
-def tenant_overview(tenants: DataFrame, installments: DataFrame) -> DataFrame:
+def tenant_overview(tenants: DataFrame, installments: DataFrame,
+                    collation: str | None = None) -> DataFrame:
     """Active tenants with token flag, last sync and installment count."""
     counts = installments.groupBy("empresa_id").agg(F.count(F.lit(1)).alias("__n"))
     rows = (tenants.filter(F.col("ativo"))
@@ -81,7 +83,7 @@ def tenant_overview(tenants: DataFrame, installments: DataFrame) -> DataFrame:
             .select("id", "nome", "cnpj", "ativo", has_token().alias("tem_token"),
                     "ultimo_sync_em", F.coalesce("__n", F.lit(0)).cast("bigint")
                     .alias("qtd_parcelas")))
-    ranked = global_position(rows, [F.asc("nome"), F.asc("id")])
+    ranked = global_position(rows, [by_text("nome", collation).asc(), F.asc("id")])
     return ranked.select("id", "posicao", "nome", "cnpj", "ativo", "tem_token",
                          "ultimo_sync_em", "qtd_parcelas")
 

@@ -13,6 +13,7 @@ from finmart.operators import reports as R
 from finmart.operators.tables import export_json
 from finmart.plans import params
 from finmart.plans.concurrency import run_all
+from finmart.plans.store import stored_rows
 from finmart.session import apply_defaults, run_dir
 from finmart.sources.tables import mark_committed, read_table
 
@@ -52,6 +53,7 @@ def tenant_dashboard(spark: SparkSession, root: str, tenants: Sequence[str] | No
     apply_defaults(spark)
     tables = {n: read_table(spark, root, n) for n in ("empresas", "fato_parcela", "fato_venda", "dim_categoria")}
     chosen = largest_tenants(tables, 2) if tenants is None else tenants
+    tables |= {n: stored_rows(spark, root, n, chosen) for n in tables if n != "empresas"}
     reports = dashboard_reports(tables, chosen, params.as_of(spark))
     run = run_dir(spark, "tenant_dashboard")
     run_all({name: lambda name=name, df=df: export_json(df, os.path.join(run, name), ("empresa_id",))

@@ -44,7 +44,7 @@ def running_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def cash_flow_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Thirty-day cash-flow outlook from the reporting day."""
-    return R.cash_flow_horizon(_facts(spark, root), params.as_of(spark), 30)
+    return R.cash_flow_horizon(_facts(spark, root), params.as_of(spark), 30, params.collation(spark))
 
 
 def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
@@ -99,14 +99,14 @@ def income_statement_tree(spark: SparkSession, root: str) -> DataFrame:
 def realized_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Amounts paid in the last 30 days by category."""
     return R.realized_by_category(_facts(spark, root), read_table(spark, root, "dim_categoria"),
-                                  params.as_of(spark), 30)
+                                  params.as_of(spark), 30, params.collation(spark))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 revenue categories per tenant by realized amount."""
     statement = R.monthly_income_statement(_facts(spark, root),
                                            read_table(spark, root, "dim_categoria"))
-    return R.top_categories(statement, "RECEITA", 10)
+    return R.top_categories(statement, "RECEITA", 10, params.collation(spark))
 
 
 def latest_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -149,11 +149,11 @@ def sync_eligibility(spark: SparkSession, root: str) -> DataFrame:
 def list_tenants(spark: SparkSession, root: str) -> DataFrame:
     """All tenants by name with their sync settings."""
     apply_defaults(spark)
-    return T.list_tenants(read_table(spark, root, "empresas"))
+    return T.list_tenants(read_table(spark, root, "empresas"), collation=params.collation(spark))
 
 
 def tenant_overview(spark: SparkSession, root: str) -> DataFrame:
     """Active tenants with their installment counts."""
     apply_defaults(spark)
     return T.tenant_overview(read_table(spark, root, "empresas"),
-                             read_table(spark, root, "fato_parcela"))
+                             read_table(spark, root, "fato_parcela"), params.collation(spark))

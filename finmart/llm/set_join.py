@@ -25,21 +25,40 @@ from finmart.llm.storage import HashFilter, written
 from finmart.llm.text_hashes import NOT_SPACE, blocks, mix, span_hashes, windows
 
 FRAGMENTS = 8
-RARITY_SLOTS, RARITY_PARTS = 1 << 21, 64
+RARITY_BITS, RARITY_PARTS = 21, 64
+#: Filters of n-grams have about a bit for each, from 1 to 32 MB.
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 23, 28
+NODE_BITS = 1 << 25
 
 
-def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text's row and its distinct n-grams as ascending hashes."""
+def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The distinct n-grams of some texts at a time, as ascending hashes per text.
+
+    Returns the first text's row, all n-grams, and where each text's begin, with the end of the last.
+    """
     for block in blocks(column, lower=True):
         start, end, first = block.spans(NOT_SPACE)
         grams, bounds = windows(span_hashes(block.data, start, end), first, words)
-        for i in range(len(block)):
-            yield block.first_row + i, np.unique(grams[bounds[i]:bounds[i + 1]])
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            grams[low:high].sort()
+        new = np.ones(len(grams), bool)
+        new[1:] = grams[1:] != grams[:-1]
+        new[bounds[:-1][bounds[:-1] < len(grams)]] = True
+        yield block.first_row, grams[new], np.concatenate([[0], np.cumsum(new)])[bounds]
+
 
+def _nodes(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each whole set; 0 if it is empty."""
+    nodes, size = np.zeros(len(bounds) - 1, np.uint64), np.diff(bounds)
+    full = size > 0
+    if full.any():
+        nodes[full] = mix(np.bitwise_xor.reduceat(mix(grams), bounds[:-1][full]) + size[full].astype(np.uint64))
+    return nodes.view(np.int64)
 
-def _node(grams: np.ndarray) -> int:
-    """A hash of a whole set."""
-    return int(mix(np.array([np.bitwise_xor.reduce(mix(grams)) + np.uint64(len(grams))], np.uint64)).view(np.int64)[0]) if len(grams) else 0
+
+def _slot(grams: np.ndarray) -> np.ndarray:
+    """Where ``gram_rarity`` counts n-grams: by their first bits, as hash filters go by the last."""
+    return (grams >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
 def gram_rarity(docs: DataFrame, text_column: str, words: int) -> np.ndarray:
@@ -49,13 +68,13 @@ def gram_rarity(docs: DataFrame, text_column: str, words: int) -> np.ndarray:
     does no harm that rare ones share them. Each task sends its counts once, in
     parts that are added up apart.
     """
-    part = RARITY_SLOTS // RARITY_PARTS
+    part = (1 << RARITY_BITS) // RARITY_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_SLOTS, np.uint32)
+        total = np.zeros(1 << RARITY_BITS, np.uint32)
         for batch in batches:
-            for _, grams in _sets(batch.column(0), words):
-                np.add.at(total, grams & np.uint64(RARITY_SLOTS - 1), np.uint32(1))
+            for _, grams, _ in _sets(batch.column(0), words):
+                np.add.at(total, _slot(grams), np.uint32(1))
         counts = np.minimum(total, 65_535).astype(np.uint16).reshape(RARITY_PARTS, part)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(RARITY_PARTS)), pa.array([c.tobytes() for c in counts])], names=["part", "counts"])
 
@@ -74,32 +93,45 @@ def gram_rarity(docs: DataFrame, text_column: str, words: int) -> np.ndarray:
     return rarity.ravel()
 
 
+def _prefix_length(size, percent: int):
+    """How many of a set's rarest n-grams must hold one of any similar set's; one for an empty set."""
+    return size - -(-percent * size // 100) + 1
+
+
 def prefixes(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int, rarity: np.ndarray) -> DataFrame:
-    """Per document: id, node (a hash of its set), size and rarest n-grams."""
-    schema = "id long, node long, size long, prefix array<long>"
+    """Per document: id, digest of its text, node (a hash of its set), size and rarest n-grams."""
+    schema = "id long, digest long, node long, size long, prefix array<long>"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sizes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             rarest = []
-            for row, grams in _sets(batch.column(1), words):
-                nodes[row], sizes[row] = _node(grams), len(grams)
-                order = np.argsort(rarity[grams & np.uint64(RARITY_SLOTS - 1)], kind="stable")
-                rarest.append(grams[order[:len(grams) - -(-percent * len(grams) // 100) + 1]].view(np.int64))
+            for row, grams, bounds in _sets(batch.column(2), words):
+                size, rank = np.diff(bounds), rarity[_slot(grams)]
+                nodes[row:row + len(size)], sizes[row:row + len(size)] = _nodes(grams, bounds), size
+                for low, n, kept in zip(bounds.tolist(), size.tolist(), _prefix_length(size, percent).tolist()):
+                    rarest.append(grams[low + np.argsort(rank[low:low + n], kind="stable")[:kept]].view(np.int64))
             bounds = np.concatenate([[0], np.cumsum([len(p) for p in rarest])]).astype(np.int32)
             prefix = pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, np.int64), *rarest]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes), pa.array(sizes), prefix], names=["id", "node", "size", "prefix"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(nodes), pa.array(sizes), prefix],
+                                             names=["id", "digest", "node", "size", "prefix"])
 
-    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(find, schema)
+    return docs.select(F.col(id_column).cast("long"), F.xxhash64(text_column), text_column).mapInArrow(find, schema)
 
 
-def shared_places(nodes: DataFrame) -> DataFrame:
+def filter_bits(n: int) -> int:
+    """How many bits a filter of up to ``n`` n-grams has, so that it does not fill up as texts grow."""
+    return 1 << min(max(n.bit_length(), LEAST_FILTER_BITS), MOST_FILTER_BITS)
+
+
+def shared_places(nodes: DataFrame, percent: int) -> DataFrame:
     """Where n-grams that several nodes' prefixes hold stand: gram, node, size, rest.
 
     ``rest`` is how many n-grams the set has from there on, in order of rarity.
     """
     shared = nodes.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    is_shared = HashFilter(shared, "gram", bits=1 << 25)
+    length = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
+    is_shared = HashFilter(shared, "gram", filter_bits(nodes.agg(F.sum(length)).first()[0] or 0))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,27 +145,36 @@ def shared_places(nodes: DataFrame) -> DataFrame:
                 [pa.array(x) for x in (grams[kept], batch.column(0).to_numpy()[row[kept]], size, size - at[kept])],
                 names=["gram", "node", "size", "rest"])
 
-    return nodes.mapInArrow(keep, "gram long, node long, size long, rest long")
+    return nodes.select("node", "size", "prefix").mapInArrow(keep, "gram long, node long, size long, rest long")
 
 
-def fragments(docs: DataFrame, text_column: str, words: int, wanted: HashFilter) -> DataFrame:
-    """The wanted nodes' sets in fragments: node, fragment, grams."""
+def fragments(docs: DataFrame, text_column: str, words: int, wanted: DataFrame) -> DataFrame:
+    """The sets of the wanted nodes (node, digest of a text) in fragments: node, fragment, grams.
+
+    Only texts with such a digest are cut into n-grams again.
+    """
+    has_digest, has_node = HashFilter(wanted, "digest", NODE_BITS), HashFilter(wanted, "node", NODE_BITS)
+    step = np.uint64((1 << 64) // FRAGMENTS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            rows: list[tuple] = []
-            for _, grams in _sets(batch.column(0), words):
-                node = _node(grams)
-                if len(grams) and node not in done and wanted(np.array([node]))[0]:
-                    done.add(node)
-                    edges = np.searchsorted(grams, np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS))
-                    rows += [(node, i, part.view(np.int64)) for i, part in enumerate(np.split(grams, edges)) if len(part)]
-            columns = list(zip(*rows)) or [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.list_(pa.int64())))],
-                                             names=["node", "fragment", "grams"])
-
-    return docs.select(text_column).mapInArrow(cut, "node long, fragment int, grams array<long>").dropDuplicates(["node", "fragment"])
+            texts = batch.column(1).filter(pa.array(has_digest(batch.column(0).to_numpy())))
+            for _, grams, bounds in _sets(texts, words):
+                rows: list[tuple] = []
+                nodes = _nodes(grams, bounds)
+                for i in np.flatnonzero(has_node(nodes) & (np.diff(bounds) > 0)).tolist():
+                    node, own = int(nodes[i]), grams[bounds[i]:bounds[i + 1]]
+                    if node not in done:
+                        done.add(node)
+                        parts = np.split(own, np.searchsorted(own, np.arange(1, FRAGMENTS, dtype=np.uint64) * step))
+                        rows += [(node, k, part.view(np.int64)) for k, part in enumerate(parts) if len(part)]
+                columns = list(zip(*rows)) or [()] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.list_(pa.int64())))],
+                                                 names=["node", "fragment", "grams"])
+
+    return (docs.select(F.xxhash64(text_column), text_column).mapInArrow(cut, "node long, fragment int, grams array<long>")
+            .dropDuplicates(["node", "fragment"]))
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -150,7 +191,7 @@ def candidates(joined: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     share at least k of them.
     """
     pairs = written(joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "shared-pairs")
-    in_pairs = HashFilter(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    in_pairs = HashFilter(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", NODE_BITS)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,11 +205,11 @@ def candidates(joined: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes")))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, text_column: str, words: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text_column: str, words: int, percent: int) -> DataFrame:
     """The pairs whose summed partial overlaps reach the threshold."""
     pairs = written(pairs, "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = fragments(docs, text_column, words, HashFilter(nodes, "node"))
+    wanted = nodes.select("node", "digest").join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+    sets = fragments(docs, text_column, words, written(wanted, "wanted-sets"))
     pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     left = sets.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("a_grams"))
     right = sets.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("b_grams"))
@@ -189,14 +230,14 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     without an id are linked to others, but give no group its id.
     """
     found = written(prefixes(docs, id_column, text_column, words, percent, gram_rarity(docs, text_column, words)), "set-prefixes")
-    nodes = written(found.where("size > 0").select("node", "size", "prefix").dropDuplicates(["node"]), "set-nodes")
-    places = written(shared_places(nodes), "shared-places")
+    nodes = written(found.where("size > 0").select("node", "digest", "size", "prefix").dropDuplicates(["node"]), "set-nodes")
+    places = written(shared_places(nodes, percent), "shared-places")
 
     place = F.struct("node", "size", "rest")
     nearest = F.struct((100 + percent) * F.col("rest") - percent * F.col("size"), "node")
     centres = places.groupBy("gram").agg(F.max_by(place, nearest).alias("centre")).select("gram", "centre.*")
     star = places.alias("x").join(centres.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node")) & _may_be_similar(percent))
-    links = written(verified(candidates(star, nodes, percent), docs, text_column, words, percent), "star-links")
+    links = written(verified(candidates(star, nodes, percent), nodes, docs, text_column, words, percent), "star-links")
     roots = connected_components(links)
 
     labelled = places.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -208,7 +249,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = written(open_places.join(mixed, "gram"), "open-places")
     cross = rest.alias("x").join(rest.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node"))
                                  & (F.col("x.root") != F.col("y.root")) & _may_be_similar(percent))
-    more = written(verified(candidates(cross, nodes, percent), docs, text_column, words, percent), "cross-links")
+    more = written(verified(candidates(cross, nodes, percent), nodes, docs, text_column, words, percent), "cross-links")
     roots = connected_components(links.unionByName(more))
 
     labelled = found.select("id", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -169,6 +169,18 @@ def test_similar_groups_match_all_pairs(spark, odd_texts, words, percent):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_only_sets_that_may_be_similar_are_cut_again(spark, odd_texts):
+    docs = documents(spark, odd_texts)
+    found = set_join.prefixes(docs, "doc_id", "text", 3, 90, set_join.gram_rarity(docs, "text", 3))
+    wanted = found.where("id in (5, 9)").select("node", "digest")
+    got = set_join.fragments(docs, "text", 3, wanted).groupBy("node").agg(F.sum(F.size("grams")).alias("size")).collect()
+    assert {tuple(r) for r in got} == {tuple(r) for r in found.where("id in (5, 9)").select("node", "size").collect()}
+
+
+def test_filters_of_ngrams_grow_with_the_texts():
+    assert [set_join.filter_bits(n) for n in (0, 30_000_000, 250_000_000, 10**10)] == [1 << 23, 1 << 25, 1 << 28, 1 << 28]
+
+
 def test_shards_hold_equal_texts_together_and_even_bytes(spark, odd_texts):
     rng = random.Random(4)
     texts = [prose(rng, rng.randint(5, 90)) for _ in range(600)] + ["same"] * 50 + [None, "", None]

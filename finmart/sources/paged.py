@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from finmart.schemas import PAGINAS
 
+# A task hands its rows on once their bodies have this many characters.
+BATCH_CHARS = 1 << 24
 ENVELOPE_KEYS = ("itens", "items", "data", "result", "content")
 
 
@@ -127,21 +129,26 @@ def read_paged_source(requests: DataFrame, transport_factory: Callable[[], Calla
                       policy: RetryPolicy = RetryPolicy(), concurrency: int | None = None,
                       sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Landed page rows (the ``paginas`` schema) for every request row
-    (empresa_id, request_no, endpoint, parametros map)."""
+    (empresa_id, request_no, endpoint, parametros map). The transport also
+    gets any further columns of a request."""
     spark = requests.sparkSession
     tasks = concurrency or spark.sparkContext.defaultParallelism
     spread = requests.repartition(tasks, "empresa_id", "request_no")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
+        columns = [f.name for f in PAGINAS.fields]
+        rows, size = [], 0
         for batch in batches:
-            rows = []
             for request in batch.to_dict("records"):
                 for row in fetch_request(transport, request, page_size, policy, sleep):
                     rows.append({**row, "batch_id": batch_id})
-            if rows:
-                out = pd.DataFrame(rows)
-                yield out[[f.name for f in PAGINAS.fields]]
+                    size += len(row["body"] or "")
+                    if size >= BATCH_CHARS:
+                        yield pd.DataFrame(rows)[columns]
+                        rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows)[columns]
 
     landed = spread.mapInPandas(fetch, PAGINAS)
     return landed.withColumn("batch_id", F.col("batch_id").cast("bigint"))

@@ -43,9 +43,23 @@ def all_reports(tables: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
     }
 
 
-def _write_partitioned(df: DataFrame, path: str) -> None:
-    (df.repartition("empresa_id").write.mode("errorifexists")
-     .partitionBy("empresa_id").parquet(path))
+def _write_partitioned(df: DataFrame, path: str, counts_path: str) -> None:
+    """Write a report as a table partitioned by tenant, and its rows per tenant.
+
+    Most of the time goes into making the tenants' folders. So every core gets its
+    share of tenants, however small the report, and tasks move their own files
+    into place (a run counts only once it is marked as committed). Rows are
+    counted as they are kept for the write, without opening the folders again.
+    """
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    rows = df.repartition(tasks, "empresa_id").persist()
+    try:
+        (rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy("empresa_id").parquet(path))
+        (rows.groupBy("empresa_id").agg(F.count(F.lit(1)).alias("linhas"))
+         .write.mode("errorifexists").parquet(counts_path))
+    finally:
+        rows.unpersist()
 
 
 def report_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -56,19 +70,15 @@ def report_refresh(spark: SparkSession, root: str) -> DataFrame:
               ("empresas", "fato_parcela", "fato_venda", "dim_categoria", "sync_control")}
     run = run_dir(spark, "report_refresh")
     reports = all_reports(tables, params.as_of(spark))
+    counts = os.path.join(run, "linhas")
 
     def writer(name, df):
-        return lambda: _write_partitioned(df, os.path.join(run, name))
+        return lambda: _write_partitioned(df, os.path.join(run, name), os.path.join(counts, f"relatorio={name}"))
 
     run_all({name: writer(name, df) for name, df in reports.items()})
-    counts = None
-    for name in reports:
-        c = (spark.read.parquet(os.path.join(run, name)).groupBy("empresa_id")
-             .agg(F.count(F.lit(1)).cast("bigint").alias("linhas"))
-             .select(F.lit(name).alias("relatorio"), "empresa_id", "linhas"))
-        counts = c if counts is None else counts.unionByName(c)
     mark_committed(spark, run)
-    return counts
+    return (spark.read.schema("empresa_id string, linhas long, relatorio string").parquet(counts)
+            .select("relatorio", "empresa_id", "linhas"))
 
 
 def cash_flow_export(spark: SparkSession, root: str) -> DataFrame:
